@@ -59,7 +59,9 @@ def trade_measures(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 # DuckDB statement of the clean current bars, used by the tests as a common
-# table expression named ``b`` ahead of each analytic's reference query.
+# table expression named ``b`` ahead of each analytic's reference query. Rows
+# tied on every ranking field are resolved by the remaining fields, largest
+# first (NaN above numbers, null lowest), as Spark's struct ordering does.
 CLEAN_BARS_SQL = """
 with b as (
   select * exclude (rn) from (
@@ -67,7 +69,10 @@ with b as (
       partition by venue, symbol, ts
       order by ingest_ts desc,
                case when isnan(price) then null else price end desc nulls last,
-               case when isnan(volume) then null else volume end desc nulls last) as rn
+               case when isnan(volume) then null else volume end desc nulls last,
+               open desc nulls last, high desc nulls last, low desc nulls last,
+               close desc nulls last, volume desc nulls last, turnover desc nulls last,
+               price desc nulls last) as rn
     from minute_bars)
   where rn = 1 and price is not null and not isnan(price)
 )
@@ -80,7 +85,10 @@ select * exclude (rn) from (
     partition by venue, symbol, ts
     order by ingest_ts desc,
              case when isnan(price) then null else price end desc nulls last,
-             case when isnan(volume) then null else volume end desc nulls last) as rn
+             case when isnan(volume) then null else volume end desc nulls last,
+             open desc nulls last, high desc nulls last, low desc nulls last,
+             close desc nulls last, volume desc nulls last, turnover desc nulls last,
+             price desc nulls last) as rn
   from minute_bars)
 where rn = 1
 """

@@ -1,0 +1,66 @@
+"""Batch analytics against reference statements run by DuckDB.
+
+Each analytic is computed by Spark over the test tables and compared, row for
+row, with the result of its reference statement over the same Parquet files.
+Truncated prices are compared exactly; other doubles to a relative 1e-9,
+since Spark sums exactly and DuckDB in floating point.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from conftest import duck_for
+from marketbars.operators import alerts, insights, profiles, quality, rollups
+from marketbars.operators.bars import CLEAN_BARS_SQL, CURRENT_BARS_SQL
+from marketbars.plans import analytics, exports
+
+HOUR_PROFILE = ", hp as (" + profiles.HOUR_OF_DAY_PROFILE_SQL + ")"
+MINUTE_PROFILE = ", mp as (" + profiles.MINUTE_OF_HOUR_PROFILE_SQL + ")"
+
+CASES = {
+    "minute_price_export": (exports.minute_price_export, CLEAN_BARS_SQL + rollups.MINUTE_PRICES_SQL, True),
+    "hourly_price_export": (exports.hourly_price_export, CLEAN_BARS_SQL + rollups.HOURLY_PRICES_SQL, True),
+    "daily_price_export": (exports.daily_price_export, CLEAN_BARS_SQL + rollups.DAILY_PRICES_SQL, True),
+    "sliding_range_monitor": (exports.sliding_range_monitor, CLEAN_BARS_SQL + rollups.SLIDING_PRICE_RANGE_SQL, True),
+    "bar_dedup": (analytics.bar_dedup, CURRENT_BARS_SQL, True),
+    "threshold_alerts": (analytics.threshold_alerts, CLEAN_BARS_SQL + alerts.THRESHOLD_ALERTS_SQL, True),
+    "change_alerts": (analytics.change_alerts, CLEAN_BARS_SQL + alerts.CHANGE_ALERTS_SQL, True),
+    "consecutive_high_alerts": (analytics.consecutive_high_alerts, CLEAN_BARS_SQL + alerts.CONSECUTIVE_HIGH_ALERTS_SQL, True),
+    "high_price_repeat_matches": (analytics.high_price_repeat_matches, CLEAN_BARS_SQL + alerts.HIGH_PRICE_REPEAT_MATCHES_SQL, True),
+    "repeated_matches_all": (analytics.repeated_matches_all, CLEAN_BARS_SQL + alerts.REPEATED_MATCHES_ALL_SQL, True),
+    "followed_by_matches": (analytics.followed_by_matches, CLEAN_BARS_SQL + alerts.FOLLOWED_BY_MATCHES_SQL, True),
+    "followed_by_matches_all": (analytics.followed_by_matches_all, CLEAN_BARS_SQL + alerts.FOLLOWED_BY_MATCHES_ALL_SQL, True),
+    "minute_of_hour_profile": (analytics.minute_of_hour_profile, CLEAN_BARS_SQL + profiles.MINUTE_OF_HOUR_PROFILE_SQL, False),
+    "hour_of_day_profile": (analytics.hour_of_day_profile, CLEAN_BARS_SQL + profiles.HOUR_OF_DAY_PROFILE_SQL, False),
+    "day_of_week_profile": (analytics.day_of_week_profile, CLEAN_BARS_SQL + profiles.DAY_OF_WEEK_PROFILE_SQL, False),
+    "day_of_month_profile": (analytics.day_of_month_profile, CLEAN_BARS_SQL + profiles.DAY_OF_MONTH_PROFILE_SQL, False),
+    "hour_of_day_profile_by_zone": (analytics.hour_of_day_profile_by_zone, CLEAN_BARS_SQL + profiles.HOUR_OF_DAY_BY_ZONE_SQL, False),
+    "calendar_dashboard": (analytics.calendar_dashboard, CLEAN_BARS_SQL + profiles.CALENDAR_DASHBOARD_SQL, False),
+    "price_volume_trend": (analytics.price_volume_trend, CLEAN_BARS_SQL + profiles.PRICE_VOLUME_TREND_SQL, False),
+    "price_turnover_trend": (analytics.price_turnover_trend, CLEAN_BARS_SQL + profiles.PRICE_TURNOVER_TREND_SQL, False),
+    "yearly_volume": (analytics.yearly_volume, CLEAN_BARS_SQL + profiles.YEARLY_VOLUME_SQL, False),
+    "price_volume_correlation": (analytics.price_volume_correlation, CLEAN_BARS_SQL + HOUR_PROFILE + insights.PRICE_VOLUME_CORRELATION_SQL, False),
+    "profile_dispersion": (analytics.profile_dispersion, CLEAN_BARS_SQL + HOUR_PROFILE + insights.PROFILE_DISPERSION_SQL, False),
+    "profile_steps": (analytics.profile_steps, CLEAN_BARS_SQL + MINUTE_PROFILE + insights.PROFILE_STEPS_SQL, False),
+    "profile_extremes": (analytics.profile_extremes, CLEAN_BARS_SQL + HOUR_PROFILE + insights.PROFILE_EXTREMES_SQL, False),
+    "volume_response": (analytics.volume_response, CLEAN_BARS_SQL + insights.VOLUME_RESPONSE_SQL, False),
+    "turnover_audit": (analytics.turnover_audit, CLEAN_BARS_SQL + quality.TURNOVER_AUDIT_SQL, False),
+    "ohlc_sanity_audit": (analytics.ohlc_sanity_audit, CLEAN_BARS_SQL + quality.OHLC_SANITY_AUDIT_SQL, False),
+    "series_coverage": (analytics.series_coverage, quality.SERIES_COVERAGE_SQL, True),
+    "feed_gaps": (analytics.feed_gaps, CLEAN_BARS_SQL + quality.FEED_GAPS_SQL, True),
+    "late_row_audit": (analytics.late_row_audit, quality.LATE_ROW_AUDIT_SQL, True),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference(spark, name, scale):
+    from conftest import data_dir
+
+    job, sql, exact = CASES[name]
+    tables = data_dir(scale)
+    got = job(spark, tables).collect()
+    expected = duck_for(tables).execute(sql).fetchall()
+    assert_same_rows(got, expected, exact=exact)
