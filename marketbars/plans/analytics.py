@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import alerts, insights, profiles, quality
+from marketbars.operators import alerts, insights, profiles, quality, trends
 from marketbars.operators.bars import current_bars
 from marketbars.plans.common import bars_of, output_dir, prepare
 from marketbars.sinks.files import write_parquet
@@ -56,6 +56,16 @@ def consecutive_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sustained_rise_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
+    """Warn when a series' price kept rising, with no strict fall, for the interval."""
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir), "up", interval_minutes)
+
+
+def sustained_fall_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
+    """Warn when a series' price kept falling, with no strict rise, for the interval."""
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir), "down", interval_minutes)
+
+
 def high_price_repeat_matches(spark: SparkSession, tables_dir: str, limit: float = HIGH_PRICE) -> DataFrame:
     return alerts.repeated_matches(bars_of(spark, tables_dir), F.col("price") > F.lit(limit), 6)
 
