@@ -47,3 +47,27 @@ def with_series_from_hash(df: DataFrame, column: str = "hash") -> DataFrame:
     """Split a hash name ``bars:<venue>:<symbol>`` into venue and symbol."""
     parts = F.split(F.col(column), ":", 3)
     return df.withColumn("venue", parts.getItem(1)).withColumn("symbol", parts.getItem(2))
+
+
+# Rollup files written one folder per series hold only the rollup's own
+# columns: time and three prices for hours and days, time and price for minutes.
+ROLLUP_FILE_SCHEMAS = {
+    "hour": "time string, avg_price double, min_price double, max_price double",
+    "day": "time string, avg_price double, min_price double, max_price double",
+    "minute": "time string, price double",
+}
+
+
+def read_rollup_files(spark: SparkSession, path: str, grain: str) -> DataFrame:
+    """Reload rollup CSV written one folder per series (``venue=.../symbol=...``).
+
+    The files are read with the grain's own schema; venue and symbol come
+    from the folder names.
+    """
+    df = (
+        spark.read.schema(ROLLUP_FILE_SCHEMAS[grain])
+        .option("header", "false")
+        .option("basePath", path)
+        .csv(path)
+    )
+    return df.select("venue", "symbol", *[c for c in df.columns if c not in ("venue", "symbol")])
