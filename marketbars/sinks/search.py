@@ -36,7 +36,8 @@ def documents(df: DataFrame, index: Column | str, id_parts: Sequence[str], field
     return df.select(idx.alias("index"), document_id(*id_parts).alias("doc_id"), body.alias("source"))
 
 
-def _bulk_post(url: str, rows: Iterable, batch: int = 1000, timeout: float = 60.0) -> None:
+def _bulk_post(url: str, rows: Iterable, version: str | None = None, batch: int = 1000,
+               timeout: float = 60.0) -> None:
     lines: list[str] = []
 
     def flush():
@@ -53,23 +54,37 @@ def _bulk_post(url: str, rows: Iterable, batch: int = 1000, timeout: float = 60.
         lines.clear()
 
     for row in rows:
-        lines.append(json.dumps({"index": {"_index": row["index"], "_id": row["doc_id"]}}))
+        action = {"_index": row["index"], "_id": row["doc_id"]}
+        if version and row[version] is not None:
+            action.update(version=int(row[version]), version_type="external_gte")
+        lines.append(json.dumps({"index": action}))
         lines.append(row["source"])
         if len(lines) >= 2 * batch:
             flush()
     flush()
 
 
-def index_documents(docs: DataFrame, url: str | None = None, folder: str | None = None) -> None:
-    """Write ``(index, doc_id, source)`` documents to a search service or a folder."""
+def index_documents(
+    docs: DataFrame,
+    url: str | None = None,
+    folder: str | None = None,
+    segment_id: str | None = None,
+    version: str | None = None,
+) -> None:
+    """Write ``(index, doc_id, source)`` documents to a search service or a folder.
+
+    With ``version`` (a column of increasing numbers, such as a broker time),
+    the service keeps the document with the greatest version, so documents
+    delivered out of order cannot overwrite a newer one.
+    """
     if url:
-        docs.foreachPartition(lambda rows: _bulk_post(url, rows))
+        docs.foreachPartition(lambda rows: _bulk_post(url, rows, version))
     elif folder:
-        append_segment(docs, folder)
+        append_segment(docs, folder, segment_id)
     else:
         raise ValueError("give an index URL or a folder")
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
+def read_index(spark: SparkSession, folder: str, version: list[str] | None = None) -> DataFrame:
     """The current documents of a folder index: one per ``(index, doc_id)``."""
-    return read_store(spark, folder, ["index", "doc_id"])
+    return read_store(spark, folder, ["index", "doc_id"], version)

@@ -26,22 +26,39 @@ def new_segment_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def append_segment(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as a new segment of the store in ``folder``."""
-    segment = os.path.join(folder, f"{SEGMENT_COLUMN}={new_segment_id()}")
-    rows.write.mode("errorifexists").parquet(segment)
+def append_segment(rows: DataFrame, folder: str, segment_id: str | None = None) -> str:
+    """Write ``rows`` as a segment of the store in ``folder``.
+
+    A given ``segment_id`` (such as a micro-batch id) is written over if it
+    exists, so handing the same batch over again after a failure leaves one
+    copy; without one, a new id later than all earlier ones is used.
+    """
+    name = segment_id if segment_id is not None else new_segment_id()
+    segment = os.path.join(folder, f"{SEGMENT_COLUMN}={name}")
+    rows.write.mode("overwrite").parquet(segment)
     return segment
 
 
-def read_store(spark: SparkSession, folder: str, key: list[str]) -> DataFrame:
-    """The current value of every key: the row from the newest segment.
+def read_store(
+    spark: SparkSession, folder: str, key: list[str], version: list[str] | None = None
+) -> DataFrame:
+    """The current value of every key.
 
-    Resolution is an aggregation on the key, partial before the shuffle, so
-    a key rewritten in many segments costs a handful of rows per task.
+    The winner is the row with the greatest ``version`` columns, then the
+    newest segment. Resolution is an aggregation on the key, partial before
+    the shuffle, so a key rewritten in many segments costs a handful of rows
+    per task.
     """
     segments = spark.read.option("basePath", folder).parquet(folder)
+    version = list(version or [])
     value_cols = [c for c in segments.columns if c not in (*key, SEGMENT_COLUMN)]
-    newest = F.max(F.struct(F.col(SEGMENT_COLUMN).cast("string").alias("_s"), *[F.col(c) for c in value_cols]))
+    newest = F.max(
+        F.struct(
+            *[F.col(v).alias(f"_o{i}") for i, v in enumerate(version)],
+            F.col(SEGMENT_COLUMN).cast("string").alias("_s"),
+            *[F.col(c) for c in value_cols],
+        )
+    )
     return segments.groupBy(*key).agg(newest.alias("_v")).select(
         *key, *[F.col(f"_v.{c}").alias(c) for c in value_cols]
     )

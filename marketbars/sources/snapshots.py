@@ -34,7 +34,7 @@ def canonical_bar_line(value: Column) -> Column:
     """
     ms = F.regexp_extract(value, LEGACY_FORM, 1)
     rest = F.regexp_extract(value, LEGACY_FORM, 2)
-    whole = ms.cast("decimal(38,0)")
+    whole = ms.try_cast("decimal(38,0)")
     seconds_text = F.when(
         whole % 1000 == 0, (whole / 1000).cast("decimal(38,0)").cast("string")
     ).otherwise(F.regexp_replace((whole / 1000).cast("decimal(38,3)").cast("string"), "0+$", ""))
@@ -70,8 +70,8 @@ def kv_bar_rows(entries: DataFrame) -> DataFrame:
     return parsed.filter(ok).select(
         "venue",
         "symbol",
-        F.timestamp_seconds(F.col("field").cast("long")).alias("ts"),
-        *[F.col("_m").getItem(i).cast("double").alias(m) for i, m in enumerate(MEASURES)],
+        F.timestamp_seconds(F.col("field").try_cast("long")).alias("ts"),
+        *[F.col("_m").getItem(i).try_cast("double").alias(m) for i, m in enumerate(MEASURES)],
     )
 
 
@@ -88,14 +88,14 @@ def document_bar_rows(docs: DataFrame) -> DataFrame:
 
     def number(field: str) -> Column:
         text = strip_space(F.col(f"s.{field}"))
-        return F.when(is_decimal_number(text), text.cast("double"))
+        return F.when(is_decimal_number(text), text.try_cast("double"))
 
     ts_text = strip_space(F.col("s.timestamp"))
     return d.select(
         "doc_id",
         F.upper(F.regexp_replace("index_name", r"^bars-", "")).alias("venue"),
         F.col("s.symbol").alias("symbol"),
-        F.when(ts_text.rlike(EPOCH_DIGITS), F.timestamp_millis(ts_text.cast("long"))).alias("ts"),
+        F.when(ts_text.rlike(EPOCH_DIGITS), F.timestamp_millis(ts_text.try_cast("long"))).alias("ts"),
         number("open").alias("open"),
         number("high").alias("high"),
         number("low").alias("low"),
