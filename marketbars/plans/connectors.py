@@ -273,3 +273,41 @@ def main() -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference statements in DuckDB over the clean bars ``b`` (see
+# ``marketbars.operators.bars.CLEAN_BARS_SQL``).
+KV_MINUTE_PRICES_SQL = """
+select venue, symbol, strftime(ts, '%Y-%m-%d %H:%M') as field, trunc(price * 1e4) / 1e4 as value
+from b
+"""
+
+ROLLUP_SEARCH_INDEX_SQL = """
+select venue, symbol, strftime(date_trunc('hour', ts), '%Y-%m-%d %H:%M') as Time_Hour,
+       trunc((sum(price::decimal(38,18)) / count(price)) * 1e4) / 1e4 as avgPrice_Hour,
+       trunc(min(price) * 1e4) / 1e4 as minPrice_Hour,
+       trunc(max(price) * 1e4) / 1e4 as maxPrice_Hour
+from b group by venue, symbol, date_trunc('hour', ts)
+"""
+
+DAILY_ROLLUP_SEARCH_INDEX_SQL = """
+select venue, symbol, strftime(date_trunc('day', ts), '%Y-%m-%d') as Time_Day,
+       trunc((sum(price::decimal(38,18)) / count(price)) * 1e4) / 1e4 as avgPrice_Day,
+       trunc(min(price) * 1e4) / 1e4 as minPrice_Day,
+       trunc(max(price) * 1e4) / 1e4 as maxPrice_Day
+from b group by venue, symbol, date_trunc('day', ts)
+"""
+
+MINUTE_PRICE_SEARCH_INDEX_SQL = """
+select venue, symbol, strftime(ts, '%Y-%m-%d %H:%M') as Time_Minute, trunc(price * 1e4) / 1e4 as Price_Minute
+from b
+"""
+
+CALENDAR_SPLIT_EXPORT_SQL = """
+select venue, symbol, epoch_ms(ts) as ts_ms, volume, turnover, price,
+       strftime(ts, '%Y') as year, strftime(ts, '%m') as month, strftime(ts, '%d') as day,
+       strftime(ts, '%H') as hour, strftime(ts, '%M') as minute,
+       case isodow(ts) when 7 then '周日' else '周' || isodow(ts)::varchar end as weekday
+from b
+where volume is not null and not isnan(volume) and turnover is not null and not isnan(turnover)
+"""

@@ -124,3 +124,39 @@ def stream_sliding_range(
         trunc4("_max").alias("max_price"),
         ratio.alias("ratio"),
     )
+
+
+# DuckDB statement of the stored rows a stream keeps: those not late by the
+# row-by-row watermark rule (largest ``ts`` among rows that arrived strictly
+# earlier, minus the delay). ``{delay}`` is an interval, ``{closes}`` the
+# time that must be past the watermark for a row to be late.
+ON_TIME_ROWS_TEMPLATE = """
+with a as (select ingest_ts, max(ts) as mts from minute_bars group by ingest_ts),
+w as (select ingest_ts,
+             max(mts) over (order by ingest_ts rows between unbounded preceding and 1 preceding)
+               - interval {delay} as wm
+      from a),
+kept as (
+  select m.* from minute_bars m join w using (ingest_ts)
+  where w.wm is null or not ({closes} <= w.wm)),
+b as (
+  select * exclude (rn) from (
+    select *, row_number() over (
+      partition by venue, symbol, ts
+      order by ingest_ts desc,
+               case when isnan(price) then null else price end desc nulls last,
+               case when isnan(volume) then null else volume end desc nulls last,
+               open desc nulls last, high desc nulls last, low desc nulls last,
+               close desc nulls last, volume desc nulls last, turnover desc nulls last,
+               price desc nulls last) as rn
+    from kept)
+  where rn = 1 and price is not null and not isnan(price)
+)
+"""
+HOUR_ON_TIME_SQL = ON_TIME_ROWS_TEMPLATE.format(
+    delay="10 minute", closes="date_trunc('hour', m.ts) + interval 1 hour"
+)
+DAY_ON_TIME_SQL = ON_TIME_ROWS_TEMPLATE.format(
+    delay="10 minute", closes="date_trunc('day', m.ts) + interval 1 day"
+)
+WEEK_ON_TIME_SQL = ON_TIME_ROWS_TEMPLATE.format(delay="7 day", closes="m.ts")
