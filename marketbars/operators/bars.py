@@ -24,15 +24,48 @@ from marketbars.schema import MEASURES, SERIES
 BAR_COLUMNS = (*SERIES, "ts", *MEASURES, "ingest_ts")
 
 
-def current_bars(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+# Order in which the remaining fields break ties after the ranking (ingest
+# time, price, volume). A job that needs only some columns carries the prefix
+# of this order up to the last one it needs, so the values it reads are those
+# of the full resolution. Price and volume are part of the ranking, so tied
+# rows agree on them (up to NaN against null, which every analytic treats
+# alike) and they need no prefix.
+TIE_ORDER = ("turnover", "volume", "price", "open", "high", "low", "close", "ingest_ts")
+RANKED = ("price", "volume")
+
+# Columns each kind of job needs.
+PRICE = ("price",)
+PRICE_VOLUME = ("volume", "price")
+TRADE = ("turnover", "volume", "price")
+ALL = TIE_ORDER
+
+
+def _payload(available: Sequence[str], columns: Sequence[str] | None) -> list[str]:
+    ordered = [c for c in TIE_ORDER if c in available]
+    rest = [c for c in available if c not in TIE_ORDER]
+    if columns is None:
+        return ordered + rest
+    wanted = set(columns)
+    last = max((ordered.index(c) for c in wanted if c in ordered and c not in RANKED), default=-1)
+    keep = set(ordered[: last + 1]) | wanted
+    return [c for c in ordered if c in keep] + [c for c in rest if c in wanted]
+
+
+def current_bars(
+    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per ``(keys, ts)``: the current version of each minute.
 
-    All columns are copied unchanged from the winning row, ``NaN`` and null
-    included. Rows that tie on every ranking field and differ elsewhere are
-    resolved by the remaining fields, so the result is deterministic.
+    Columns are copied unchanged from the winning row, ``NaN`` and null
+    included. ``columns`` limits the copied columns to what a job needs (the
+    scan then reads only those and the ranking fields); rows that tie on
+    every ranking field are resolved by the remaining fields in
+    ``TIE_ORDER``, so the values of any prefix of it are the same as in the
+    full resolution.
     """
     keys = list(keys)
-    payload = [c for c in bars.columns if c not in (*keys, "ts")]
+    available = [c for c in bars.columns if c not in (*keys, "ts")]
+    payload = _payload(available, columns)
     best = F.max(
         F.struct(
             F.col("ingest_ts").alias("_r_ingest"),
@@ -41,16 +74,16 @@ def current_bars(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
             *[F.col(c) for c in payload],
         )
     ).alias("_best")
-    return (
-        bars.groupBy(*keys, "ts")
-        .agg(best)
-        .select(*keys, "ts", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    )
+    out = [c for c in available if c in payload]
+    return bars.groupBy(*keys, "ts").agg(best).select(*keys, "ts", *[F.col(f"_best.{c}").alias(c) for c in out])
 
 
-def clean_bars(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def clean_bars(
+    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Current bars whose price is neither null nor ``NaN``."""
-    return current_bars(bars, keys).filter(is_number("price"))
+    cols = None if columns is None else [*columns, *(["price"] if "price" not in columns else [])]
+    return current_bars(bars, keys, cols).filter(is_number("price"))
 
 
 def trade_measures(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -60,8 +93,9 @@ def trade_measures(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 # DuckDB statement of the clean current bars, used by the tests as a common
 # table expression named ``b`` ahead of each analytic's reference query. Rows
-# tied on every ranking field are resolved by the remaining fields, largest
-# first (NaN above numbers, null lowest), as Spark's struct ordering does.
+# tied on every ranking field are resolved by the remaining fields in the
+# order of ``TIE_ORDER``, largest first (NaN above numbers, null lowest), as
+# Spark's struct ordering does.
 CLEAN_BARS_SQL = """
 with b as (
   select * exclude (rn) from (
@@ -70,9 +104,9 @@ with b as (
       order by ingest_ts desc,
                case when isnan(price) then null else price end desc nulls last,
                case when isnan(volume) then null else volume end desc nulls last,
+               turnover desc nulls last, volume desc nulls last, price desc nulls last,
                open desc nulls last, high desc nulls last, low desc nulls last,
-               close desc nulls last, volume desc nulls last, turnover desc nulls last,
-               price desc nulls last) as rn
+               close desc nulls last) as rn
     from minute_bars)
   where rn = 1 and price is not null and not isnan(price)
 )
@@ -86,9 +120,9 @@ select * exclude (rn) from (
     order by ingest_ts desc,
              case when isnan(price) then null else price end desc nulls last,
              case when isnan(volume) then null else volume end desc nulls last,
+             turnover desc nulls last, volume desc nulls last, price desc nulls last,
              open desc nulls last, high desc nulls last, low desc nulls last,
-             close desc nulls last, volume desc nulls last, turnover desc nulls last,
-             price desc nulls last) as rn
+             close desc nulls last) as rn
   from minute_bars)
 where rn = 1
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import alerts, insights, profiles, quality, trends
-from marketbars.operators.bars import current_bars
+from marketbars.operators.bars import PRICE, PRICE_VOLUME, TRADE, current_bars
 from marketbars.plans.common import bars_of, output_dir, prepare
 from marketbars.sinks.files import write_parquet
 from marketbars.sources.tables import read_table
@@ -43,84 +43,84 @@ def bar_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> D
 # --- alerts -------------------------------------------------------------------
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.threshold_alerts(bars_of(spark, tables_dir))
+    return alerts.threshold_alerts(bars_of(spark, tables_dir, TRADE))
 
 
 def change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.change_alerts(bars_of(spark, tables_dir))
+    return alerts.change_alerts(bars_of(spark, tables_dir, TRADE))
 
 
 def consecutive_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.consecutive_matches(
-        bars_of(spark, tables_dir), F.col("price") > F.lit(VERY_HIGH_PRICE), 5
+        bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(VERY_HIGH_PRICE), 5
     )
 
 
 def sustained_rise_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
     """Warn when a series' price kept rising, with no strict fall, for the interval."""
-    return trends.sustained_trend_alerts(bars_of(spark, tables_dir), "up", interval_minutes)
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE), "up", interval_minutes)
 
 
 def sustained_fall_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
     """Warn when a series' price kept falling, with no strict rise, for the interval."""
-    return trends.sustained_trend_alerts(bars_of(spark, tables_dir), "down", interval_minutes)
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE), "down", interval_minutes)
 
 
 def high_price_repeat_matches(spark: SparkSession, tables_dir: str, limit: float = HIGH_PRICE) -> DataFrame:
-    return alerts.repeated_matches(bars_of(spark, tables_dir), F.col("price") > F.lit(limit), 6)
+    return alerts.repeated_matches(bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(limit), 6)
 
 
 def repeated_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
     return alerts.repeated_matches(
-        bars_of(spark, tables_dir), F.col("price") > F.lit(HIGH_PRICE), 6, max_len
+        bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(HIGH_PRICE), 6, max_len
     )
 
 
 def followed_by_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alerts.followed_by_matches(bars_of(spark, tables_dir), n=10)
+    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10)
 
 
 def followed_by_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
-    return alerts.followed_by_matches(bars_of(spark, tables_dir), n=10, max_len=max_len)
+    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10, max_len=max_len)
 
 
 # --- profiles and trends -----------------------------------------------------
 
 def minute_of_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.calendar_profile(bars_of(spark, tables_dir), "minute_of_hour")
+    return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "minute_of_hour")
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.calendar_profile(bars_of(spark, tables_dir), "hour_of_day")
+    return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "hour_of_day")
 
 
 def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.calendar_profile(bars_of(spark, tables_dir), "day_of_week")
+    return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "day_of_week")
 
 
 def day_of_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.calendar_profile(bars_of(spark, tables_dir), "day_of_month")
+    return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "day_of_month")
 
 
 def hour_of_day_profile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.hour_of_day_by_zone(bars_of(spark, tables_dir))
+    return profiles.hour_of_day_by_zone(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
 def calendar_dashboard(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write all four calendar profiles as one table, from one read of the bars."""
-    return _written(spark, profiles.calendar_dashboard(bars_of(spark, tables_dir)), out, "calendar_dashboard")
+    return _written(spark, profiles.calendar_dashboard(bars_of(spark, tables_dir, PRICE_VOLUME)), out, "calendar_dashboard")
 
 
 def price_volume_trend(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
-    return profiles.measure_trend(bars_of(spark, tables_dir), "volume", grain)
+    return profiles.measure_trend(bars_of(spark, tables_dir, PRICE_VOLUME), "volume", grain)
 
 
 def price_turnover_trend(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
-    return profiles.measure_trend(bars_of(spark, tables_dir), "turnover", grain)
+    return profiles.measure_trend(bars_of(spark, tables_dir, TRADE), "turnover", grain)
 
 
 def yearly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.yearly_volume(bars_of(spark, tables_dir))
+    return profiles.yearly_volume(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
 # --- insights ----------------------------------------------------------------
@@ -142,13 +142,13 @@ def profile_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.volume_response(bars_of(spark, tables_dir))
+    return insights.volume_response(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
 # --- quality -----------------------------------------------------------------
 
 def turnover_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.turnover_audit(bars_of(spark, tables_dir))
+    return quality.turnover_audit(bars_of(spark, tables_dir, TRADE))
 
 
 def ohlc_sanity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.feed_gaps(bars_of(spark, tables_dir))
+    return quality.feed_gaps(bars_of(spark, tables_dir, PRICE))
 
 
 def late_row_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -17,10 +17,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def bars_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean current bars of ``minute_bars`` in ``tables_dir``."""
+def bars_of(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The clean current bars of ``minute_bars`` in ``tables_dir``.
+
+    ``columns`` names the measures the job needs (see
+    :data:`marketbars.operators.bars.TIE_ORDER`); only those are read.
+    """
     prepare(spark)
-    return clean_bars(read_table(spark, tables_dir, "minute_bars"))
+    return clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=columns)
 
 
 def output_dir(spark: SparkSession, out: str | None, job: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import epoch_seconds, is_number, minute_label, trunc4
 from marketbars.operators import feeds
-from marketbars.operators.bars import clean_bars
+from marketbars.operators.bars import PRICE, clean_bars
 from marketbars.operators.reconcile import live_source_reconciliation as reconcile
 from marketbars.operators.rollups import daily_prices, hourly_prices, minute_prices
 from marketbars.plans.common import bars_of, job_arguments, output_dir, prepare, session_for
@@ -123,7 +123,7 @@ def kv_minute_prices(
     spark: SparkSession, tables_dir: str, host: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store each clean bar's truncated price in a per-series hash by minute label."""
-    bars = bars_of(spark, tables_dir)
+    bars = bars_of(spark, tables_dir, PRICE)
     entries = bars.select(
         "venue",
         "symbol",
@@ -200,17 +200,17 @@ def _index_rollup(spark, rollup: DataFrame, grain: str, suffix: str, url, folder
 
 def rollup_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-hour"):
     """Index the hourly rollup, one document per series and hour."""
-    return _index_rollup(spark, hourly_prices(bars_of(spark, tables_dir)), "hour", "Hour", url, folder, index_name, files)
+    return _index_rollup(spark, hourly_prices(bars_of(spark, tables_dir, PRICE)), "hour", "Hour", url, folder, index_name, files)
 
 
 def daily_rollup_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-day"):
     """Index the daily rollup, one document per series and day."""
-    return _index_rollup(spark, daily_prices(bars_of(spark, tables_dir)), "day", "Day", url, folder, index_name, files)
+    return _index_rollup(spark, daily_prices(bars_of(spark, tables_dir, PRICE)), "day", "Day", url, folder, index_name, files)
 
 
 def minute_price_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-minute"):
     """Index the truncated minute prices, one document per series and minute."""
-    return _index_rollup(spark, minute_prices(bars_of(spark, tables_dir)), "minute", "Minute", url, folder, index_name, files)
+    return _index_rollup(spark, minute_prices(bars_of(spark, tables_dir, PRICE)), "minute", "Minute", url, folder, index_name, files)
 
 
 # --- relational table ----------------------------------------------------------
@@ -232,7 +232,7 @@ def daily_price_upsert(
     rerun leaves the table as it is.
     """
     prepare(spark)
-    new = daily_prices(clean_bars(read_table(spark, tables_dir, "minute_bars"))).select(
+    new = daily_prices(clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=PRICE)).select(
         "venue", "symbol", F.to_date("time").alias("day"), F.col("avg_price").alias("price")
     )
     if url:

@@ -22,6 +22,7 @@ from marketbars.operators.rollups import (
     minute_prices,
     sliding_price_range,
 )
+from marketbars.operators.bars import PRICE, TRADE
 from marketbars.plans.common import bars_of, job_arguments, output_dir, session_for
 from marketbars.sinks.files import write_csv
 from marketbars.sources.tables import read_rollup_csv
@@ -58,29 +59,29 @@ def _export(spark: SparkSession, table: DataFrame, out: str | None, job: str, gr
 
 def minute_price_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one line per clean bar: minute label and truncated price."""
-    return _export(spark, minute_prices(bars_of(spark, tables_dir)), out, "minute_prices", "minute")
+    return _export(spark, minute_prices(bars_of(spark, tables_dir, PRICE)), out, "minute_prices", "minute")
 
 
 def hourly_price_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write truncated hourly mean, minimum and maximum price per series."""
-    return _export(spark, hourly_prices(bars_of(spark, tables_dir)), out, "hourly_prices", "hour")
+    return _export(spark, hourly_prices(bars_of(spark, tables_dir, PRICE)), out, "hourly_prices", "hour")
 
 
 def daily_price_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write truncated daily mean, minimum and maximum price per series."""
-    return _export(spark, daily_prices(bars_of(spark, tables_dir)), out, "daily_prices", "day")
+    return _export(spark, daily_prices(bars_of(spark, tables_dir, PRICE)), out, "daily_prices", "day")
 
 
 def calendar_split_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write trade measures with calendar parts and weekday labels."""
-    return _export(spark, calendar_parts(bars_of(spark, tables_dir)), out, "calendar_split", None)
+    return _export(spark, calendar_parts(bars_of(spark, tables_dir, TRADE)), out, "calendar_split", None)
 
 
 def sliding_range_monitor(
     spark: SparkSession, tables_dir: str, size_hours: int = 24, slide_hours: int = 1
 ) -> DataFrame:
     """Truncated 24-hour price range per series, sliding by one hour."""
-    return sliding_price_range(bars_of(spark, tables_dir), size_hours, slide_hours)
+    return sliding_price_range(bars_of(spark, tables_dir, PRICE), size_hours, slide_hours)
 
 
 JOBS = {

@@ -146,9 +146,9 @@ b as (
       order by ingest_ts desc,
                case when isnan(price) then null else price end desc nulls last,
                case when isnan(volume) then null else volume end desc nulls last,
+               turnover desc nulls last, volume desc nulls last, price desc nulls last,
                open desc nulls last, high desc nulls last, low desc nulls last,
-               close desc nulls last, volume desc nulls last, turnover desc nulls last,
-               price desc nulls last) as rn
+               close desc nulls last) as rn
     from kept)
   where rn = 1 and price is not null and not isnan(price)
 )
