@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode-aware, carriage returns included.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every white-space character (as ``str.isspace`` defines it: ASCII blanks and
+# control separators, carriage return included, and the Unicode spaces).
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 # The epoch field: ASCII digits only.
 EPOCH_DIGITS = r"^[0-9]+$"
@@ -28,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def split_fields(c: Column | str) -> Column:
