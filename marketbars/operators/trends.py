@@ -104,20 +104,65 @@ def run_day(ts, moves, armed_in: int, interval: int, day_start: int,
     return armed, fired
 
 
+def _trajectory(ts, moves, interval: int) -> list[int]:
+    """Armed state after each row, starting unarmed (``NONE``)."""
+    armed = NONE
+    states = []
+    for t, m in zip(ts, moves):
+        t = int(t)
+        if armed != NONE:
+            deadline = armed + interval
+            if deadline < t or (deadline == t and m != -1):
+                armed = NONE
+                if deadline == t:
+                    states.append(armed)
+                    continue
+        if m == -1:
+            armed = NONE
+        elif m == 1 and armed == NONE:
+            armed = t
+        states.append(armed)
+    return states
+
+
+def _end_state(ts, moves, armed_in: int, interval: int, baseline: list[int]) -> int:
+    """State at the end of the day from ``armed_in``. Once it meets the
+    unarmed start's trajectory, the rest of the day is the same, so the
+    replay stops there (usually within the first rows)."""
+    armed = armed_in
+    for i, (t, m) in enumerate(zip(ts, moves)):
+        t = int(t)
+        skip = False
+        if armed != NONE:
+            deadline = armed + interval
+            if deadline < t or (deadline == t and m != -1):
+                armed = NONE
+                skip = deadline == t
+        if not skip:
+            if m == -1:
+                armed = NONE
+            elif m == 1 and armed == NONE:
+                armed = t
+        if armed == baseline[i]:
+            return baseline[-1]
+    return armed
+
+
 def _transfer(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
     pdf = pdf.sort_values("t")
     ts = pdf["t"].to_numpy(dtype=np.int64)
     moves = pdf["move"].to_numpy(dtype=np.int64)
     day_start = int(pdf["day"].iloc[0])
-    out_none, _ = run_day(ts, moves, NONE, interval, day_start)
+    baseline = _trajectory(ts, moves, interval)
+    out_none = baseline[-1]
     reps = _step_classes(ts, day_start, interval)
     outs = []
     for deadline in reps:
         armed_in = deadline - interval
-        out, _ = run_day(ts, moves, armed_in, interval, day_start)
+        out = _end_state(ts, moves, armed_in, interval, baseline)
         outs.append(SAME if out == armed_in else out)
     row = {k: pdf[k].iloc[0] for k in keys}
-    row.update(day=day_start, first_t=int(ts[0]), reps=[reps], outs=[outs], out_none=out_none)
+    row.update(day=day_start, last_t=int(ts[-1]), reps=[reps], outs=[outs], out_none=out_none)
     return pd.DataFrame(row)
 
 
@@ -143,6 +188,7 @@ def _resolve(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
             state = state if out == SAME else out
     res = pdf[keys + ["day"]].copy()
     res["armed_in"] = received
+    res["series_last"] = int(pdf["last_t"].max())
     return res
 
 
@@ -203,7 +249,7 @@ def sustained_trend_alerts(
         key_fields
         + [
             T.StructField("day", T.LongType()),
-            T.StructField("first_t", T.LongType()),
+            T.StructField("last_t", T.LongType()),
             T.StructField("reps", T.ArrayType(T.LongType())),
             T.StructField("outs", T.ArrayType(T.LongType())),
             T.StructField("out_none", T.LongType()),
@@ -213,12 +259,16 @@ def sustained_trend_alerts(
         lambda pdf: _transfer(pdf, keys, interval), summary_schema
     )
     resolved_schema = T.StructType(
-        key_fields + [T.StructField("day", T.LongType()), T.StructField("armed_in", T.LongType())]
+        key_fields
+        + [
+            T.StructField("day", T.LongType()),
+            T.StructField("armed_in", T.LongType()),
+            T.StructField("series_last", T.LongType()),
+        ]
     )
     received = summaries.groupBy(*keys).applyInPandas(
         lambda pdf: _resolve(pdf, keys, interval), resolved_schema
     )
-    series_last = rows.groupBy(*keys).agg(F.max("t").alias("series_last"))
 
     # Each row of a day's first interval is also sent, as lookahead, to the
     # previous calendar day, which may hold a deadline that falls in it.
@@ -229,7 +279,6 @@ def sustained_trend_alerts(
     work = (
         own.unionByName(head)
         .join(received, on=[*keys, "day"], how="left")
-        .join(series_last, on=keys, how="left")
         .withColumn("armed_in", F.coalesce("armed_in", F.lit(NONE).cast("long")))
     )
     fired_schema = T.StructType(
