@@ -95,3 +95,51 @@ def series_context(
 def numbered(df: DataFrame, keys: Sequence[str], name: str = "q", order: str = "ts") -> DataFrame:
     """Number each series' rows 1, 2, ... in ``order``."""
     return series_context(df, keys, order, counts={name: F.lit(True)})
+
+
+def with_recent(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    depth: int,
+    order: str = "ts",
+    name: str = "recent",
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the series' ``depth`` preceding rows,
+    nearest first (shorter near the start of a series).
+
+    Within a day the values come from ``lag``. What a day's first rows need
+    from before it is the last ``depth`` values of the series so far; each
+    day's summary keeps its own last ``depth`` values, and the ``depth``
+    summaries before a day hold all that can be needed, so the carry is
+    bounded by ``depth * depth`` values per day whatever the data.
+    """
+    keys = list(keys)
+    d = df.withColumn(CHUNK, _chunk(order))
+    pair = F.struct(F.col(order).alias("_o"), F.col(value).alias("_v"))
+    tail = d.groupBy(*keys, CHUNK).agg(
+        F.slice(F.sort_array(F.collect_list(pair), asc=False), 1, depth).alias("_tail")
+    )
+    by_day = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(-depth, -1)
+    carry = tail.select(
+        *keys,
+        CHUNK,
+        F.slice(
+            F.sort_array(F.flatten(F.collect_list("_tail").over(by_day)), asc=False), 1, depth
+        ).alias("_carry"),
+    )
+    in_day = Window.partitionBy(*keys, CHUNK).orderBy(order)
+    joined = d.join(carry, on=[*keys, CHUNK], how="left")
+    own = [F.lag(F.col(value), j).over(in_day) for j in range(1, depth + 1)]
+    position = F.row_number().over(in_day)
+    carried = F.transform(F.coalesce(F.col("_carry"), F.array()), lambda x: x["_v"])
+    # The j-th preceding value is inside the day while j < position, else it
+    # is the (j - position + 1)-th carried value.
+    picks = [
+        F.when(F.lit(j) < position, own[j - 1]).otherwise(
+            F.try_element_at(carried, (F.lit(j) - position + 1).cast("int"))
+        )
+        for j in range(1, depth + 1)
+    ]
+    available = F.least(position - 1 + F.size(F.coalesce(F.col("_carry"), F.array())), F.lit(depth))
+    return joined.withColumn(name, F.slice(F.array(*picks), 1, available.cast("int"))).drop(CHUNK, "_carry")

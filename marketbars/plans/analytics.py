@@ -50,6 +50,11 @@ def change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.change_alerts(bars_of(spark, tables_dir, TRADE))
 
 
+def change_alerts_lookback(spark: SparkSession, tables_dir: str, lookback: int = 3) -> DataFrame:
+    """Change alerts against each of the last ``lookback`` values of a measure."""
+    return alerts.change_alerts_lookback(bars_of(spark, tables_dir, TRADE), lookback=lookback)
+
+
 def consecutive_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.consecutive_matches(
         bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(VERY_HIGH_PRICE), 5

@@ -64,3 +64,39 @@ def test_matches_reference(spark, name, scale):
     got = job(spark, tables).collect()
     expected = duck_for(tables).execute(sql).fetchall()
     assert_same_rows(got, expected, exact=exact)
+
+
+def test_change_alerts_lookback_against_brute_force(spark, sf001):
+    job = analytics.change_alerts_lookback
+    got = job(spark, sf001, lookback=3).collect()
+    rows = duck_for(sf001).execute(
+        CLEAN_BARS_SQL + " select venue, symbol, ts, price, volume, turnover from b order by ts"
+    ).fetchall()
+    limits = {"price": 150.0, "volume": 150.0, "turnover": 15000.0}
+    history = {}
+    expected = []
+    for venue, symbol, ts, price, volume, turnover in rows:
+        for m, value in (("price", price), ("volume", volume), ("turnover", turnover)):
+            if value is None or value != value:
+                continue
+            past = history.setdefault((venue, symbol, m), [])
+            for lag, prev in enumerate(reversed(past[-3:]), start=1):
+                if abs(value - prev) >= limits[m]:
+                    expected.append((venue, symbol, ts, m, lag, prev, value, value - prev))
+            past.append(value)
+    assert len(got) > 0
+    assert_same_rows(got, expected, exact=True)
+
+
+def test_change_alerts_lookback_one_matches_change_alerts(spark, sf001):
+    one = analytics.change_alerts_lookback(spark, sf001, lookback=1).drop("lag").collect()
+    plain = analytics.change_alerts(spark, sf001)
+    from marketbars.operators.alerts import measure_rows
+    from marketbars.plans.common import bars_of
+
+    rows = measure_rows(bars_of(spark, sf001), ["price", "volume", "turnover"], ["venue", "symbol"])
+    first = rows.groupBy("venue", "symbol", "measure").agg({"ts": "min"}).withColumnRenamed("min(ts)", "ts")
+    plain_rest = plain.join(first, ["venue", "symbol", "measure", "ts"], "left_anti").select(
+        "venue", "symbol", "ts", "measure", "previous", "current", "change"
+    )
+    assert_same_rows(one, plain_rest.collect(), exact=True)
