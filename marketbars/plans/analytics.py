@@ -4,7 +4,12 @@ Each function takes a session and the folder holding ``minute_bars`` (and,
 where needed, other tables), and returns the job's result. Jobs whose result
 is a table others consume (the resolved bars, the dashboard, the late-row side
 table) also write it, under ``out`` or a new work folder, and return the
-written table.
+written table. From the command line any job runs and writes its result as
+Parquet; keyword parameters (limits, lengths, grains) are passed as
+``--param name=value``::
+
+    python -m marketbars.plans.analytics high_price_repeat_matches \
+        --tables /data/bars --out /out/matches --param limit=2500
 """
 
 from __future__ import annotations
@@ -171,3 +176,38 @@ def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the rows an hourly streaming rollup (10-minute delay) would drop."""
     return _written(spark, quality.late_rows(_raw(spark, tables_dir), 600, 3600), out, "late_rows")
+
+
+JOBS = {
+    name: fn
+    for name, fn in list(globals().items())
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == __name__
+    and name not in ("main",)
+}
+
+
+def _value(text: str):
+    for cast in (int, float):
+        try:
+            return cast(text)
+        except ValueError:
+            pass
+    return text
+
+
+def main() -> None:
+    from marketbars.plans.common import job_arguments, session_for
+
+    args = job_arguments(
+        "Run one analytic job over stored bars and write its result as Parquet.",
+        ("job", {"choices": sorted(JOBS)}),
+        ("--param", {"action": "append", "default": [], "help": "keyword parameter name=value"}),
+    )
+    params = dict(p.split("=", 1) for p in args.param)
+    spark = session_for(args, args.job)
+    result = JOBS[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    write_parquet(result, output_dir(spark, args.out, args.job))
+
+
+if __name__ == "__main__":
+    main()

@@ -84,11 +84,19 @@ def sliding_range_monitor(
     return sliding_price_range(bars_of(spark, tables_dir, PRICE), size_hours, slide_hours)
 
 
+def sliding_range_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the sliding 24-hour price ranges as Parquet."""
+    path = output_dir(spark, out, "sliding_ranges")
+    sliding_range_monitor(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 JOBS = {
     "minute": minute_price_export,
     "hourly": hourly_price_export,
     "daily": daily_price_export,
     "calendar": calendar_split_export,
+    "sliding": sliding_range_export,
 }
 
 
