@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketbars.operators.bars import CLEAN_BARS_SQL
 from marketbars.operators.sequence import series_context
 from marketbars.schema import SERIES
 
@@ -326,3 +327,55 @@ def sustained_trend_reference(prices: list[tuple[int, float]], direction: str =
             armed = t
         prev, last = p, t
     return out
+
+
+# DuckDB statement of the warnings over the clean bars ``b``: a recursive walk
+# along each series, one row per step, carrying the previous price, the armed
+# time and the last row's time. ``{rise}`` and ``{fall}`` compare the row's
+# price (``r.price``) with the previous one (``s.prev``).
+SUSTAINED_TREND_SQL_TEMPLATE = """
+, r as (select venue, symbol, ts, price,
+               row_number() over (partition by venue, symbol order by ts) as rn from b),
+s as (
+  select venue, symbol, rn, ts, price as prev,
+         case when {first_rise} then ts end as armed,
+         ts as last_ts,
+         null::timestamptz as f_armed, null::timestamptz as f_deadline, null::timestamptz as f_last
+  from r where rn = 1
+  union all
+  select r.venue, r.symbol, r.rn, r.ts, r.price,
+    case
+      when s.armed is not null and s.armed + interval 10 minute = r.ts and not ({fall}) then null
+      when {fall} then null
+      when {rise} and (case when s.armed is not null
+                            and (s.armed + interval 10 minute < r.ts
+                                 or (s.armed + interval 10 minute = r.ts and not ({fall})))
+                            then null else s.armed end) is null then r.ts
+      when s.armed is not null
+           and (s.armed + interval 10 minute < r.ts
+                or (s.armed + interval 10 minute = r.ts and not ({fall}))) then null
+      else s.armed
+    end,
+    r.ts,
+    case when s.armed is not null and (s.armed + interval 10 minute < r.ts
+         or (s.armed + interval 10 minute = r.ts and not ({fall}))) then s.armed end,
+    case when s.armed is not null and (s.armed + interval 10 minute < r.ts
+         or (s.armed + interval 10 minute = r.ts and not ({fall}))) then s.armed + interval 10 minute end,
+    case when s.armed is not null and (s.armed + interval 10 minute < r.ts
+         or (s.armed + interval 10 minute = r.ts and not ({fall})))
+         then (case when s.armed + interval 10 minute = r.ts then r.ts else s.last_ts end) end
+  from s join r on r.venue = s.venue and r.symbol = s.symbol and r.rn = s.rn + 1
+)
+select venue, symbol, f_armed as armed_ts, f_deadline as fired_ts, f_last as last_ts
+from s where f_armed is not null
+"""
+SUSTAINED_RISE_SQL = SUSTAINED_TREND_SQL_TEMPLATE.format(
+    rise="r.price > s.prev", fall="r.price < s.prev", first_rise="price > 0.0"
+)
+SUSTAINED_FALL_SQL = SUSTAINED_TREND_SQL_TEMPLATE.format(
+    rise="r.price < s.prev", fall="r.price > s.prev", first_rise="price < 0.0"
+)
+
+# Complete statements: the clean bars as a recursive query's first part.
+SUSTAINED_RISE_ALERTS_SQL = CLEAN_BARS_SQL.replace("with b as", "with recursive b as", 1) + SUSTAINED_RISE_SQL
+SUSTAINED_FALL_ALERTS_SQL = CLEAN_BARS_SQL.replace("with b as", "with recursive b as", 1) + SUSTAINED_FALL_SQL

@@ -85,3 +85,16 @@ def test_tables_against_state_machine(spark, scale, direction):
     )
     assert len(got) > 0
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tables_against_recursive_sql(spark, scale):
+    from compare import assert_same_rows
+    from marketbars.operators.trends import SUSTAINED_FALL_ALERTS_SQL, SUSTAINED_RISE_ALERTS_SQL
+
+    tables = data_dir(scale)
+    for job, sql in (
+        (analytics.sustained_rise_alerts, SUSTAINED_RISE_ALERTS_SQL),
+        (analytics.sustained_fall_alerts, SUSTAINED_FALL_ALERTS_SQL),
+    ):
+        assert_same_rows(job(spark, tables).collect(), duck_for(tables).execute(sql).fetchall(), exact=True)
