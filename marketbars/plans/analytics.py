@@ -48,10 +48,12 @@ def bar_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> D
 # --- alerts -------------------------------------------------------------------
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars where price, volume or turnover reaches its limit, with the measures named."""
     return alerts.threshold_alerts(bars_of(spark, tables_dir, TRADE))
 
 
 def change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose price, volume or turnover moved at least a limit from the previous bar."""
     return alerts.change_alerts(bars_of(spark, tables_dir, TRADE))
 
 
@@ -61,6 +63,7 @@ def change_alerts_lookback(spark: SparkSession, tables_dir: str, lookback: int =
 
 
 def consecutive_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per run of consecutive bars above 10000, at the run's fifth bar."""
     return alerts.consecutive_matches(
         bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(VERY_HIGH_PRICE), 5
     )
@@ -77,42 +80,51 @@ def sustained_fall_alerts(spark: SparkSession, tables_dir: str, interval_minutes
 
 
 def high_price_repeat_matches(spark: SparkSession, tables_dir: str, limit: float = HIGH_PRICE) -> DataFrame:
+    """Shortest match of six bars above ``limit`` from each qualifying bar, gaps allowed."""
     return alerts.repeated_matches(bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(limit), 6)
 
 
 def repeated_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
+    """Every match of six to ``max_len`` bars above 2000, gaps allowed."""
     return alerts.repeated_matches(
         bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(HIGH_PRICE), 6, max_len
     )
 
 
 def followed_by_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar above 2000 with the tenth later bar above 2000 (shortest match)."""
     return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10)
 
 
 def followed_by_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
+    """Every match of a bar above 2000 followed by ten to ``max_len - 1`` such bars."""
     return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10, max_len=max_len)
 
 
 # --- profiles and trends -----------------------------------------------------
 
 def minute_of_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and volume per minute of the hour, per year and overall."""
     return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "minute_of_hour")
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and volume per UTC hour of the day, per year and overall."""
     return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "hour_of_day")
 
 
 def day_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and volume per day of the week (Monday first), per year and overall."""
     return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "day_of_week")
 
 
 def day_of_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and volume per day of the month, per year and overall."""
     return profiles.calendar_profile(bars_of(spark, tables_dir, PRICE_VOLUME), "day_of_month")
 
 
 def hour_of_day_profile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day profiles read in UTC+8, UTC-5 and UTC-8."""
     return profiles.hour_of_day_by_zone(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
@@ -122,54 +134,66 @@ def calendar_dashboard(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def price_volume_trend(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
+    """Bars, mean price and mean and total volume per series and ``grain`` period."""
     return profiles.measure_trend(bars_of(spark, tables_dir, PRICE_VOLUME), "volume", grain)
 
 
 def price_turnover_trend(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
+    """Bars, mean price and mean and total turnover per series and ``grain`` period."""
     return profiles.measure_trend(bars_of(spark, tables_dir, TRADE), "turnover", grain)
 
 
 def yearly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean volume per bar for each series and year."""
     return profiles.yearly_volume(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
 # --- insights ----------------------------------------------------------------
 
 def price_volume_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of mean price and mean volume across the hours of the day."""
     return insights.price_volume_correlation(hour_of_day_profile(spark, tables_dir))
 
 
 def profile_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficient of variation of mean volume across the hours of the day."""
     return insights.profile_dispersion(hour_of_day_profile(spark, tables_dir))
 
 
 def profile_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute-of-hour profile with slot-to-slot changes and local volume peaks."""
     return insights.profile_steps(minute_of_hour_profile(spark, tables_dir))
 
 
 def profile_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two busiest and two quietest hours by mean volume, and the spread."""
     return insights.profile_extremes(hour_of_day_profile(spark, tables_dir))
 
 
 def volume_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean volume change in the minute after a price rise, fall or standstill."""
     return insights.volume_response(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
 # --- quality -----------------------------------------------------------------
 
 def turnover_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose turnover is off volume times price, and the worst relative error."""
     return quality.turnover_audit(bars_of(spark, tables_dir, TRADE))
 
 
 def ohlc_sanity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose open, high, low, close and price contradict each other."""
     return quality.ohlc_sanity_audit(bars_of(spark, tables_dir))
 
 
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, minutes, empty and missing minutes and time range of each stored series."""
     return quality.series_coverage(_raw(spark, tables_dir))
 
 
 def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of missing or empty minutes between consecutive clean bars."""
     return quality.feed_gaps(bars_of(spark, tables_dir, PRICE))
 
 

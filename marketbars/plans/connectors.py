@@ -42,10 +42,12 @@ def feed_line_validation(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: records, valid records and the epoch range they cover."""
     return feeds.feed_summary(_feed(spark, tables_dir))
 
 
 def feed_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: records, replays of earlier records and restated minutes."""
     return feeds.feed_replay_audit(_feed(spark, tables_dir))
 
 
@@ -154,6 +156,7 @@ def retype_bar_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute-by-minute prices of the feed, the hash store and the index, and whether they agree."""
     prepare(spark)
     return reconcile(
         read_table(spark, tables_dir, "bar_feed"),
