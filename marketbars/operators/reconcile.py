@@ -61,3 +61,30 @@ def live_source_reconciliation(feed: DataFrame, kv: DataFrame, docs: DataFrame)
         *[F.col(f"price_{s}") for s in SOURCES],
         F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)).alias("agree"),
     )
+
+
+def _reference_sql() -> str:
+    from marketbars.sources.feed import FEED_CLASSIFIED_SQL
+    from marketbars.sources.snapshots import KV_BARS_LOAD_SQL, RETYPE_BAR_DOCS_SQL
+
+    return FEED_CLASSIFIED_SQL + f"""
+, fp as (select upper(regexp_replace(topic, '^bars[.]', '')) as venue, symbol, to_timestamp(epoch) as ts,
+                fields[8]::double as price from latest),
+kp as (select venue, symbol, ts, price from ({KV_BARS_LOAD_SQL})),
+dp as (select venue, symbol, ts, max(price) as price from ({RETYPE_BAR_DOCS_SQL})
+       where price is not null and ts is not null group by venue, symbol, ts),
+k as (select venue, symbol, ts from fp union select venue, symbol, ts from kp
+      union select venue, symbol, ts from dp)
+select k.venue, k.symbol, k.ts,
+       fp.ts is not null as in_feed, kp.ts is not null as in_kv, dp.ts is not null as in_docs,
+       fp.price as price_feed, kp.price as price_kv, dp.price as price_docs,
+       least(fp.price, kp.price, dp.price) = greatest(fp.price, kp.price, dp.price) as agree
+from k
+left join fp on fp.venue = k.venue and fp.symbol = k.symbol and fp.ts = k.ts
+left join kp on kp.venue = k.venue and kp.symbol = k.symbol and kp.ts = k.ts
+left join dp on dp.venue = k.venue and dp.symbol = k.symbol and dp.ts = k.ts
+"""
+
+
+# DuckDB statement of the reconciliation over the three sources.
+LIVE_SOURCE_RECONCILIATION_SQL = _reference_sql()

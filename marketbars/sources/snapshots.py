@@ -104,3 +104,59 @@ def document_bar_rows(docs: DataFrame) -> DataFrame:
         number("volume_quote").alias("turnover"),
         number("weighted_price").alias("price"),
     )
+
+
+# DuckDB statements of the snapshot parsers; ``{number}`` and the white-space
+# set are those of the feed rules.
+def _snapshot_sql() -> tuple[str, str, str]:
+    from marketbars.functions.lines import WHITESPACE
+    from marketbars.sources.feed import _NUMBER_SQL
+
+    test = "regexp_full_match(<x>, '<n>') and coalesce(isfinite(try_cast(<x> as double)), false)"
+    test = test.replace("<n>", _NUMBER_SQL)
+    ok = test.replace("<x>", "x")
+    kv = f"""
+with p as (
+  select hash, field, value,
+    case when regexp_full_match(value, '[0-9]+(,[^,]*){{7}}') then string_split(value, ',')[2:8]
+         when regexp_full_match(value, 'MinuteBar[(]([0-9]+)((,[^,]*){{7}})[)]')
+           then string_split(regexp_extract(value, 'MinuteBar[(]([0-9]+)((,[^,]*){{7}})[)]', 2)[2:], ',')
+    end as raw
+  from kv_bars),
+m as (select *, list_transform(raw, lambda x: trim(x, '{WHITESPACE}')) as ms from p where raw is not null)
+select regexp_extract(hash, '^[^:]*:([^:]*):(.*)$', 1) as venue,
+       regexp_extract(hash, '^[^:]*:([^:]*):(.*)$', 2) as symbol,
+       to_timestamp(field::bigint) as ts,
+       ms[1]::double as open, ms[2]::double as high, ms[3]::double as low, ms[4]::double as close,
+       ms[5]::double as volume, ms[6]::double as turnover, ms[7]::double as price
+from m
+where len(ms) = 7 and regexp_full_match(field, '[0-9]+')
+  and list_aggregate(list_transform(ms, lambda x: {ok}), 'bool_and')
+"""
+    republish = """
+select hash, field,
+  case when regexp_full_match(value, '[0-9]+(,[^,]*){7}') then value
+       when regexp_full_match(value, 'MinuteBar[(]([0-9]+)((,[^,]*){7})[)]')
+         then (regexp_extract(value, 'MinuteBar[(]([0-9]+)', 1)::hugeint // 1000)::varchar
+              || regexp_extract(value, 'MinuteBar[(]([0-9]+)((,[^,]*){7})[)]', 2)
+       else value end as value
+from kv_bars
+"""
+
+    def num(field: str) -> str:
+        x = f"trim(json_extract_string(source, '$.{field}'), '{WHITESPACE}')"
+        return f"case when {test.replace('<x>', x)} then {x}::double end"
+
+    ts = f"trim(json_extract_string(source, '$.timestamp'), '{WHITESPACE}')"
+    docs = f"""
+select doc_id, upper(regexp_replace(index_name, '^bars-', '')) as venue,
+       json_extract_string(source, '$.symbol') as symbol,
+       case when regexp_full_match({ts}, '[0-9]+') then epoch_ms({ts}::bigint)::timestamptz end as ts,
+       {num('open')} as open, {num('high')} as high, {num('low')} as low, {num('close')} as close,
+       {num('volume_base')} as volume, {num('volume_quote')} as turnover, {num('weighted_price')} as price
+from bar_docs
+"""
+    return kv, republish, docs
+
+
+KV_BARS_LOAD_SQL, KV_SNAPSHOT_REPUBLISH_SQL, RETYPE_BAR_DOCS_SQL = _snapshot_sql()
