@@ -48,10 +48,9 @@ def series_context(
         d = d.withColumn(f"_c_{name}", F.when(cond, 1).otherwise(0))
 
     summary_aggs = [F.count(F.lit(1)).alias("_rows")]
-    if previous:
-        summary_aggs.append(
-            F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in previous])).alias("_tail")
-        )
+    # The day's last row, one column at a time: max_by keeps fixed-width
+    # buffers, so the summary is a hash aggregate ((keys, order) is unique).
+    summary_aggs += [F.max_by(F.col(c), F.col(order)).alias(f"_tail_{c}") for c in previous]
     summary_aggs += [F.sum(f"_c_{name}").alias(f"_s_{name}") for name in counts]
     summary = d.groupBy(*keys, CHUNK).agg(*summary_aggs)
 
@@ -60,9 +59,7 @@ def series_context(
     carried = [F.col(k) for k in keys] + [F.col(CHUNK)]
     if previous:
         carried.append(
-            F.lag(
-                F.struct(*[F.col(f"_tail.{c}").alias(c) for c in previous])
-            ).over(by_day).alias("_carry_prev")
+            F.lag(F.struct(*[F.col(f"_tail_{c}").alias(c) for c in previous])).over(by_day).alias("_carry_prev")
         )
     for name in counts:
         carried.append(
