@@ -92,7 +92,7 @@ def trade_measures(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 # DuckDB statement of the clean current bars, used by the tests as a common
-# table expression named ``b`` ahead of each analytic's reference query. Rows
+# table expression named ``b`` ahead of each analytic's DuckDB statement. Rows
 # tied on every ranking field are resolved by the remaining fields in the
 # order of ``TIE_ORDER``, largest first (NaN above numbers, null lowest), as
 # Spark's struct ordering does.

@@ -172,7 +172,7 @@ def volume_response(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB. ``hp`` is the hour-of-day profile and
+# DuckDB statements of the same results. ``hp`` is the hour-of-day profile and
 # ``mp`` the minute-of-hour profile, defined ahead of these.
 PRICE_VOLUME_CORRELATION_SQL = """
 select venue, symbol, year, count(*) as slots,

@@ -170,7 +170,7 @@ from b
 group by grouping sets ((venue, symbol, {year}, {slot}), (venue, symbol, {slot}))
 """
 
-# Reference statements in DuckDB over the clean bars ``b``.
+# DuckDB statements of the same results over the clean bars ``b``.
 MINUTE_OF_HOUR_PROFILE_SQL = PROFILE_SQL_TEMPLATE.format(year="year(ts)", slot="minute(ts)")
 HOUR_OF_DAY_PROFILE_SQL = PROFILE_SQL_TEMPLATE.format(year="year(ts)", slot="hour(ts)")
 DAY_OF_WEEK_PROFILE_SQL = PROFILE_SQL_TEMPLATE.format(year="year(ts)", slot="isodow(ts)")

@@ -63,7 +63,7 @@ def live_source_reconciliation(feed: DataFrame, kv: DataFrame, docs: DataFrame)
     )
 
 
-def _reference_sql() -> str:
+def _duckdb_sql() -> str:
     from marketbars.sources.feed import FEED_CLASSIFIED_SQL
     from marketbars.sources.snapshots import KV_BARS_LOAD_SQL, RETYPE_BAR_DOCS_SQL
 
@@ -87,4 +87,4 @@ left join dp on dp.venue = k.venue and dp.symbol = k.symbol and dp.ts = k.ts
 
 
 # DuckDB statement of the reconciliation over the three sources.
-LIVE_SOURCE_RECONCILIATION_SQL = _reference_sql()
+LIVE_SOURCE_RECONCILIATION_SQL = _duckdb_sql()

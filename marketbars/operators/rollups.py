@@ -122,7 +122,7 @@ def sliding_price_range(
     )
 
 
-# Reference statements in DuckDB over the clean bars ``b``.
+# DuckDB statements of the same results over the clean bars ``b``.
 MINUTE_PRICES_SQL = """
 select venue, symbol, strftime(ts, '%Y-%m-%d %H:%M') as time, trunc(price * 1e4) / 1e4 as price
 from b

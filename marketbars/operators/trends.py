@@ -301,7 +301,7 @@ def sustained_trend_alerts(
     )
 
 
-def sustained_trend_reference(prices: list[tuple[int, float]], direction: str = "up",
+def sustained_trend_plain(prices: list[tuple[int, float]], direction: str = "up",
                               interval: int = 600, seed: float | None = 0.0):
     """Plain state machine over one series' ``(epoch seconds, price)`` rows.
 

@@ -278,7 +278,7 @@ if __name__ == "__main__":
     main()
 
 
-# Reference statements in DuckDB over the clean bars ``b`` (see
+# DuckDB statements of the same results over the clean bars ``b`` (see
 # ``marketbars.operators.bars.CLEAN_BARS_SQL``).
 KV_MINUTE_PRICES_SQL = """
 select venue, symbol, strftime(ts, '%Y-%m-%d %H:%M') as field, trunc(price * 1e4) / 1e4 as value

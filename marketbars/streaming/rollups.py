@@ -31,7 +31,7 @@ def with_period_watermark(bars: DataFrame, seconds: int, delay: str) -> DataFram
     event-time column, while the query's watermark stays that of ``ts``.
 
     The watermark must follow the bars' times (largest ``ts`` seen, minus
-    the delay), but late rows and state eviction must be judged by the
+    the delay), but late rows and state eviction must be decided by the
     period's end, so that a row counts while its period is open. Spark gives
     each input of a union its own watermark and uses the smallest: the bars
     carry a watermark on ``period_end``, and a second input, the same stream

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows, tolerating float rounding."""
+"""Compare a Spark result with expected rows, tolerating float rounding."""
 
 from __future__ import annotations
 

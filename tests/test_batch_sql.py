@@ -1,7 +1,7 @@
-"""Batch analytics against reference statements run by DuckDB.
+"""Batch analytics against DuckDB statements of the same results.
 
 Each analytic is computed by Spark over the test tables and compared, row for
-row, with the result of its reference statement over the same Parquet files.
+row, with the result of its DuckDB statement over the same Parquet files.
 Truncated prices are compared exactly; other doubles to a relative 1e-9,
 since Spark sums exactly and DuckDB in floating point.
 """
@@ -56,7 +56,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, name, scale):
+def test_matches_duckdb(spark, name, scale):
     from conftest import data_dir
 
     job, sql, exact = CASES[name]

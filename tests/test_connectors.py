@@ -1,4 +1,4 @@
-"""Feed, hash-store, document and sink jobs against plain-Python references."""
+"""Feed, hash-store, document and sink jobs against plain-Python statements of their rules."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from conftest import data_dir, duck_for
 from marketbars.operators.bars import CLEAN_BARS_SQL
 from marketbars.operators.rollups import DAILY_PRICES_SQL, HOURLY_PRICES_SQL, MINUTE_PRICES_SQL
 from marketbars.plans import connectors
-from reference_rules import feed_fields, feed_reason, is_number_text, kv_line, kv_measures
+from plain_rules import feed_fields, feed_reason, is_number_text, kv_line, kv_measures
 
 UTC = dt.timezone.utc
 SCALES = ["sf0.01", "odd"]

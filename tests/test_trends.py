@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir, duck_for
 from marketbars.operators.bars import CLEAN_BARS_SQL
-from marketbars.operators.trends import sustained_trend_alerts, sustained_trend_reference
+from marketbars.operators.trends import sustained_trend_alerts, sustained_trend_plain
 from marketbars.plans import analytics
 
 UTC = dt.timezone.utc
@@ -61,7 +61,7 @@ def test_random_series_cross_days(spark):
             rows.append((t, p))
         for direction in ("up", "down"):
             assert _run(spark, rows, direction) == sorted(
-                sustained_trend_reference(rows, direction, 600, 0.0)
+                sustained_trend_plain(rows, direction, 600, 0.0)
             )
 
 
@@ -81,7 +81,7 @@ def test_tables_against_state_machine(spark, scale, direction):
     expected = sorted(
         (v, s, *alert)
         for (v, s), rows in series.items()
-        for alert in sustained_trend_reference(rows, direction, 600, 0.0)
+        for alert in sustained_trend_plain(rows, direction, 600, 0.0)
     )
     assert len(got) > 0
     assert got == expected
