@@ -21,8 +21,8 @@ The plan splits each series into UTC days (at most 1,440 minute bars each):
    state, with the next day's first ``interval`` of rows as lookahead, which
    emits the firings of the deadlines armed that day.
 
-Steps 1 and 3 run the small state machine in pandas over one day's rows;
-step 2 touches one row per series and day.
+Steps 1 and 3 run the small state machine in pandas, a series-month per call
+and day by day within it; step 2 touches one row per series and day.
 """
 
 from __future__ import annotations
@@ -149,6 +149,15 @@ def _end_state(ts, moves, armed_in: int, interval: int, baseline: list[int]) ->
     return armed
 
 
+def _transfer_month(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
+    return pd.concat([_transfer(day, keys, interval) for _, day in pdf.groupby("day", sort=True)], ignore_index=True)
+
+
+def _fire_month(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
+    parts = [_fire(day, keys, interval) for _, day in pdf.groupby("day", sort=True)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=keys + ["armed_us", "fired_us", "last_us"])
+
+
 def _transfer(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
     pdf = pdf.sort_values("t")
     ts = pdf["t"].to_numpy(dtype=np.int64)
@@ -256,8 +265,11 @@ def sustained_trend_alerts(
             T.StructField("out_none", T.LongType()),
         ]
     )
-    summaries = rows.groupBy(*keys, "day").applyInPandas(
-        lambda pdf: _transfer(pdf, keys, interval), summary_schema
+    # A pandas call handles one series-month (at most 44,640 minute bars),
+    # day by day, to keep the number of calls low on long series.
+    month = F.date_trunc("month", F.timestamp_micros("day")).alias("_month")
+    summaries = rows.groupBy(*keys, month).applyInPandas(
+        lambda pdf: _transfer_month(pdf, keys, interval), summary_schema
     )
     resolved_schema = T.StructType(
         key_fields
@@ -290,8 +302,8 @@ def sustained_trend_alerts(
             T.StructField("last_us", T.LongType()),
         ]
     )
-    fired = work.groupBy(*keys, "day").applyInPandas(
-        lambda pdf: _fire(pdf, keys, interval), fired_schema
+    fired = work.groupBy(*keys, month).applyInPandas(
+        lambda pdf: _fire_month(pdf, keys, interval), fired_schema
     )
     return fired.select(
         *keys,
