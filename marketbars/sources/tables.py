@@ -43,12 +43,6 @@ def read_rollup_csv(spark: SparkSession, path: str, grain: str) -> DataFrame:
     return spark.read.schema(shape).option("header", "false").csv(path)
 
 
-def with_series_from_hash(df: DataFrame, column: str = "hash") -> DataFrame:
-    """Split a hash name ``bars:<venue>:<symbol>`` into venue and symbol."""
-    parts = F.split(F.col(column), ":", 3)
-    return df.withColumn("venue", parts.getItem(1)).withColumn("symbol", parts.getItem(2))
-
-
 # Rollup files written one folder per series hold only the rollup's own
 # columns: time and three prices for hours and days, time and price for minutes.
 ROLLUP_FILE_SCHEMAS = {
