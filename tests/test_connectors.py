@@ -230,3 +230,11 @@ def test_load_bars_from_lines(spark):
         (dt.datetime(2020, 9, 13, 23, 58), 10326.175283),
     ]
     assert sorted(r.reason for r in rejects.collect()) == ["field_count", "header", "nan"]
+
+
+def test_kv_minute_prices_rewrite_changes_nothing(spark, sf001, tmp_path):
+    folder = str(tmp_path / "hashes")
+    once = connectors.kv_minute_prices(spark, sf001, folder=folder).collect()
+    twice = connectors.kv_minute_prices(spark, sf001, folder=folder).collect()
+    assert_same_rows(twice, once, exact=True)
+    assert len({(r.venue, r.symbol, r.field) for r in twice}) == len(twice)
