@@ -61,7 +61,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """Return a new, unique folder under the session's checkpoint folder.
 
     The folder name ends in a random run id, so two runs never share output
-    and nothing needs to be removed before a run.
+    and nothing needs to be removed before a run. It is created by the first
+    write into it; the path may be a URI of any Hadoop file system.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -72,7 +73,4 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             )
         base = tempfile.mkdtemp(prefix="marketbars-")
         spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, "marketbars", *parts, uuid.uuid4().hex[:12])
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(base, "marketbars", *parts, uuid.uuid4().hex[:12])
