@@ -92,23 +92,24 @@ def profile_steps(profile: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
 
 
 def profile_extremes(
-    profile: DataFrame, k: int = 2, keys: Sequence[str] = SERIES
+    profile: DataFrame, k: int = 2, keys: Sequence[str] = SERIES, measure: str = "avg_volume"
 ) -> DataFrame:
-    """The ``k`` busiest and ``k`` quietest slots by mean volume, and the spread.
+    """The ``k`` highest and ``k`` lowest slots by ``measure``, and the spread.
 
     Ties go to the lower slot. ``spread = max / min - 1`` over all the group's
-    slots, null when the minimum is 0.
+    slots, null when the minimum is 0. Slots where the measure is null are
+    ignored.
     """
-    p = profile.filter(F.col("avg_volume").isNotNull())
+    p = profile.filter(F.col(measure).isNotNull())
     group = Window.partitionBy(*keys, "year")
     sides = F.explode(F.array(F.lit("high"), F.lit("low"))).alias("side")
     ranked = p.select(
-        *keys, "year", "slot", "avg_volume", sides,
-        F.max("avg_volume").over(group).alias("_max"),
-        F.min("avg_volume").over(group).alias("_min"),
+        *keys, "year", "slot", F.col(measure).alias("_m"), sides,
+        F.max(measure).over(group).alias("_max"),
+        F.min(measure).over(group).alias("_min"),
     )
     order = Window.partitionBy(*keys, "year", "side").orderBy(
-        F.when(F.col("side") == "high", -F.col("avg_volume")).otherwise(F.col("avg_volume")),
+        F.when(F.col("side") == "high", -F.col("_m")).otherwise(F.col("_m")),
         F.col("slot"),
     )
     return (
@@ -116,7 +117,7 @@ def profile_extremes(
         .filter(F.col("rank") <= k)
         .select(
             *keys, "year", "side", F.col("rank").cast("int").alias("rank"), "slot",
-            F.col("avg_volume").alias("value"),
+            F.col("_m").alias("value"),
             F.when(F.col("_min") != 0, F.col("_max") / F.col("_min") - 1).alias("spread"),
         )
     )

@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions import epoch_millis, is_number, weekday_label
+from marketbars.functions import epoch_millis, is_number, shifted_by_zone, weekday_label
 from marketbars.operators.rollups import (
     daily_prices,
     hourly_prices,
@@ -28,12 +28,14 @@ from marketbars.sinks.files import write_csv
 from marketbars.sources.tables import read_rollup_csv
 
 
-def calendar_parts(bars: DataFrame) -> DataFrame:
-    """Bars without OHLC, with zero-padded UTC calendar parts and a weekday label.
+def calendar_parts(bars: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Bars without OHLC, with zero-padded calendar parts and a weekday label.
 
-    Bars whose volume or turnover is not a number are dropped, because the
-    calendar analyses average them.
+    The parts are read in ``tz`` (UTC by default). Bars whose volume or
+    turnover is not a number are dropped, because the calendar analyses
+    average them.
     """
+    t = F.col("ts") if tz == "UTC" else shifted_by_zone("ts", tz)
     return bars.filter(is_number("volume") & is_number("turnover")).select(
         "venue",
         "symbol",
@@ -41,12 +43,12 @@ def calendar_parts(bars: DataFrame) -> DataFrame:
         "volume",
         "turnover",
         "price",
-        F.date_format("ts", "yyyy").alias("year"),
-        F.date_format("ts", "MM").alias("month"),
-        F.date_format("ts", "dd").alias("day"),
-        F.date_format("ts", "HH").alias("hour"),
-        F.date_format("ts", "mm").alias("minute"),
-        weekday_label("ts").alias("weekday"),
+        F.date_format(t, "yyyy").alias("year"),
+        F.date_format(t, "MM").alias("month"),
+        F.date_format(t, "dd").alias("day"),
+        F.date_format(t, "HH").alias("hour"),
+        F.date_format(t, "mm").alias("minute"),
+        weekday_label(t).alias("weekday"),
     )
 
 

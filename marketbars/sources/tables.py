@@ -27,9 +27,10 @@ def read_minute_bars(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.MINUTE_BARS).parquet(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Bar CSV files as a table of lines (column ``value``)."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Bar CSV files as a table of lines (column ``value``), or as a stream
+    of the files arriving in the folder."""
+    return (spark.readStream if stream else spark.read).text(path)
 
 
 def read_rollup_csv(spark: SparkSession, path: str, grain: str) -> DataFrame:
