@@ -46,6 +46,11 @@ def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_summary(_feed(spark, tables_dir))
 
 
+def feed_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and broker hour, how far records trail their bar's minute."""
+    return feeds.feed_lag_monitor(_feed(spark, tables_dir))
+
+
 def feed_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, replays of earlier records and restated minutes."""
     return feeds.feed_replay_audit(_feed(spark, tables_dir))

@@ -238,3 +238,21 @@ def test_kv_minute_prices_rewrite_changes_nothing(spark, sf001, tmp_path):
     twice = connectors.kv_minute_prices(spark, sf001, folder=folder).collect()
     assert_same_rows(twice, once, exact=True)
     assert len({(r.venue, r.symbol, r.field) for r in twice}) == len(twice)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_lag_monitor(spark, scale):
+    tables = data_dir(scale)
+    groups = defaultdict(list)
+    for t, p, o, b, k, v in _feed(tables):
+        if feed_reason(k, v) is None:
+            hour = b.astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            groups[(t, hour)].append(b.timestamp() - int(feed_fields(v)[0]))
+    got = {(r.topic, r.hour): r for r in connectors.feed_lag_monitor(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, lags in groups.items():
+        r = got[key]
+        assert r.records == len(lags)
+        assert abs(r.avg_lag_s - sum(lags) / len(lags)) < 1e-6
+        assert abs(r.max_lag_s - max(lags)) < 1e-6
+        assert min(lags) <= r.p99_lag_s <= max(lags)
