@@ -62,3 +62,17 @@ def read_store(
     return segments.groupBy(*key).agg(newest.alias("_v")).select(
         *key, *[F.col(f"_v.{c}").alias(c) for c in value_cols]
     )
+
+
+def compact_store(
+    spark: SparkSession, folder: str, key: list[str], into: str, version: list[str] | None = None
+) -> str:
+    """Write the current value of every key of the store in ``folder`` as a
+    single segment of a new store in ``into``, and return its path.
+
+    Readers of the new store see the same rows as readers of the old one,
+    with one segment to resolve instead of many; the old store is left as it
+    is for its owner to retire.
+    """
+    current = read_store(spark, folder, key, version)
+    return append_segment(current, into)

@@ -256,3 +256,16 @@ def test_feed_lag_monitor(spark, scale):
         assert abs(r.avg_lag_s - sum(lags) / len(lags)) < 1e-6
         assert abs(r.max_lag_s - max(lags)) < 1e-6
         assert min(lags) <= r.p99_lag_s <= max(lags)
+
+
+def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
+    from marketbars.sinks.stores import compact_store, read_store
+
+    folder = str(tmp_path / "hashes")
+    connectors.kv_minute_prices(spark, sf001, folder=folder)
+    connectors.kv_minute_prices(spark, sf001, folder=folder)
+    into = str(tmp_path / "compacted")
+    compact_store(spark, folder, ["hash", "field"], into)
+    before = read_store(spark, folder, ["hash", "field"]).collect()
+    after = read_store(spark, into, ["hash", "field"]).collect()
+    assert_same_rows(after, before, exact=True)
