@@ -7,9 +7,10 @@ so of each, the prefix, so only sets that meet there are compared. Sets of the
 same size with the same prefix form one group and are looked up as one.
 
 A large family of near copies would still meet pairwise. So each group is first
-compared with one hub of each list that it is in; most of a family joins up
-there. The second pass compares only what is not yet connected, which leaves
-the components as a comparison of all pairs gives them.
+compared with one hub of each list that it is in: the one with the fewest rare
+shingles, which is closest to what the family has in common. Whatever can link
+at all mostly joins up there. The second pass compares only what is not yet
+connected, which leaves the components as a comparison of all pairs gives them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm import tables
@@ -183,29 +184,35 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     )
     groups = sets.groupBy("group").agg(F.min("key").alias("head"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return tables.stored(_linked(pairs, sets, docs, percent, width), "links")
-
+    # ``behind`` counts the shingles of the prefix that come after this one.
     entries = (
         digests.where("size > 0").groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
-        .select("group", "size", F.explode("prefix").alias("shingle"))
-    )
-    lists = tables.stored(
-        entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("group").alias("hub")).where("n > 1").drop("n"),
-        "lists",
+        .select("group", "size", F.size("prefix").alias("taken"), F.posexplode("prefix").alias("place", "shingle"))
+        .select("shingle", "group", "size", (F.col("taken") - F.col("place") - 1).alias("behind"))
     )
+    lists = tables.stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"), "lists")
     met = tables.stored(entries.join(lists, "shingle"), "met")
+    held = tables.stored(met.groupBy("group", "size").agg(F.collect_list("shingle").alias("shingles")), "held")
+
+    def verified(group_pairs: DataFrame, set_pairs: DataFrame, expand) -> DataFrame:
+        """Links among ``set_pairs`` and the sets that ``expand`` takes from pairs of groups."""
+        a, b = (held.toDF(f"group_{x}", f"size_{x}", f"shingles_{x}") for x in "ab")
+        shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        near = group_pairs.select("group_a", "group_b").distinct().join(a, "group_a").join(b, "group_b").where(
+            _can_overlap(shared, percent)
+        ).select("group_a", "group_b")
+        return tables.stored(_linked(expand(near).unionByName(set_pairs), sets, docs, percent, width), "links")
 
     # First pass: every group against the hubs of its lists, every set against its group's head.
-    sizes = sets.select(F.col("group").alias("hub"), F.col("size").alias("hub_size")).distinct()
-    near_hub = _promising(
-        met.where("group <> hub").groupBy("group", "size", "hub").agg(F.count("*").alias("shared")).join(sizes, "hub"),
-        "size", "hub_size", percent,
+    hubs = met.groupBy("shingle").agg(F.max(F.struct("behind", "size", "group")).alias("hub")).select(
+        "shingle", F.col("hub.group").alias("group_b"), F.col("hub.size").alias("size_b"), F.col("hub.behind").alias("behind_b")
     )
-    heads = groups.select(F.col("group").alias("hub"), F.col("head").alias("b"))
+    one, two = (groups.toDF(f"group_{x}", x) for x in "ab")
     links = verified(
-        near_hub.join(groups, "group").join(heads, "hub").select(F.col("head").alias("a"), "b")
-        .union(sets.join(groups, "group").where("key <> head").select("head", "key"))
+        met.toDF("shingle", "group_a", "size_a", "behind_a").join(hubs, "shingle")
+        .where("group_a <> group_b").where(_can_meet(percent)),
+        sets.join(groups, "group").where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")),
+        lambda near: near.join(one, "group_a").join(two, "group_b").select("a", "b"),
     )
 
     # Second pass: what shares a list or a group but is not connected yet.
@@ -221,25 +228,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         met.join(known, "group").groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         .where("low <> high").select("shingle")
     )
-    rest = tables.stored(met.join(open_lists, "shingle").join(known, "group").select("shingle", "group", "size", "label"), "rest")
-    sides = rest.groupBy("shingle", "label").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    left, right = (sides.toDF("shingle", f"label_{x}", f"least_{x}", f"most_{x}") for x in "ab")
-    meeting = left.join(right, "shingle").where(
-        f"label_a < label_b and 100 * most_a >= {percent} * least_b and 100 * most_b >= {percent} * least_a"
+    rest = tables.stored(met.join(open_lists, "shingle").join(known, "group"), "rest")
+    # Labels meet before their groups do, so a family that is connected counts once.
+    sides = rest.groupBy("shingle", "label").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("behind").alias("behind")
+    )
+    left, right = (sides.toDF("shingle", f"label_{x}", f"least_{x}", f"most_{x}", f"behind_{x}") for x in "ab")
+    meeting = left.join(right, "shingle").where("label_a < label_b").where(
+        _can_meet(percent, "least", "most")
     ).select("shingle", "label_a", "label_b")
-    one, two = (rest.toDF("shingle", f"group_{x}", f"size_{x}", f"label_{x}") for x in "ab")
-    across = _promising(
-        meeting.join(one, ["shingle", "label_a"]).join(two, ["shingle", "label_b"])
-        .where(f"100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a")
-        .groupBy("group_a", "group_b", "size_a", "size_b").agg(F.count("*").alias("shared")),
-        "size_a", "size_b", percent,
-    ).select("group_a", "group_b")
+    one, two = (rest.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "behind", "label")]) for x in "ab")
+    across = meeting.join(one, ["shingle", "label_a"]).join(two, ["shingle", "label_b"]).where(_can_meet(percent))
     mixed = labels.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     a, b = (labelled.select(F.col("group").alias(f"group_{x}"), F.col("key").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    more = verified(
-        across.union(mixed).join(a, "group_a").join(b, "group_b").where("root_a <> root_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )
+
+    def unconnected(near: DataFrame) -> DataFrame:
+        return near.join(a, "group_a").join(b, "group_b").where("root_a <> root_b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
+
+    more = verified(across, unconnected(mixed), unconnected)
 
     # Both passes together: roots that the second one ties become one component.
     a, b = (labelled.select(F.col("key").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
@@ -263,22 +271,34 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     )
 
 
-def _named(column) -> F.Column:
+def _named(column: str | Column) -> Column:
     column = F.col(column) if isinstance(column, str) else column
     return F.when(column != NO_ID, column)
 
 
-def _promising(pairs: DataFrame, size_a: str, size_b: str, percent: int) -> DataFrame:
-    """Pairs of groups that can link, by their sizes and the shingles their prefixes share.
+def _needed(percent: int, least: str = "size", most: str = "size") -> Column:
+    """Shingles that the prefixes of two sets must share for the sets to link.
 
-    Behind its prefix a set has one shingle less than the least overlap it needs.
+    Behind its prefix, a set has one shingle less than the least overlap it
+    needs. With ranges of sizes, this is a lower bound over all sizes in them.
     """
-    a, b = F.col(size_a), F.col(size_b)
-    behind = F.ceil(F.greatest(a, b) * percent / 100) - 1
-    return pairs.where(
-        (100 * a >= percent * b) & (100 * b >= percent * a)
-        & ((100 + percent) * (F.col("shared") + behind) >= percent * (a + b))
-    )
+    both = F.col(f"{least}_a") + F.col(f"{least}_b")
+    largest = F.greatest(f"{most}_a", f"{most}_b")
+    return F.ceil(percent * both / (100 + percent) - 1e-9) - F.ceil(percent * largest / 100 - 1e-9) + 1
+
+
+def _can_meet(percent: int, least: str = "size", most: str = "size") -> Column:
+    """Whether a shingle can be the first that two linked sets share.
+
+    The others that they must share come behind it in both prefixes.
+    """
+    sizes = (100 * F.col(f"{most}_a") >= percent * F.col(f"{least}_b")) & (100 * F.col(f"{most}_b") >= percent * F.col(f"{least}_a"))
+    return sizes & (F.least("behind_a", "behind_b") + 1 >= _needed(percent, least, most))
+
+
+def _can_overlap(shared: Column, percent: int) -> Column:
+    """Whether two sets whose prefixes share so many shingles can link."""
+    return shared >= _needed(percent)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,8 +312,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     The smallest doc_id stays. Of rows that repeat it whole, one stays.
     """
-    from pyspark.sql import Window
-
     stay = near_duplicates(docs).where("first").select(
         F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("version").alias("_version")
     ).distinct()
