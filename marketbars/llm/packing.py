@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm import tables
-from marketbars.llm.token_ids import WordIds, crc32, default_vocabulary
+from marketbars.llm.token_ids import crc32, default_vocabulary, word_ids
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -112,7 +112,7 @@ def packed(docs: DataFrame, vocabulary: str, end_id: int, size: int = 2048) -> D
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer, end = WordIds(vocabulary), Packer(size), np.array([end_id], "<u4").tobytes()
+        words, packer, end = word_ids(vocabulary), Packer(size), np.array([end_id], "<u4").tobytes()
         done: list[tuple] = []
         count = 0
 
@@ -134,7 +134,6 @@ def packed(docs: DataFrame, vocabulary: str, end_id: int, size: int = 2048) -> D
         for batch in batches:
             for begin, stop in tables.pieces(batch.column("text")):
                 texts = batch.column("text")[begin:stop].to_pylist()
-                words.add(texts)
                 for doc_id, text in zip(batch.column("doc_id")[begin:stop].to_pylist(), texts):
                     ids = words.encode(text) + end
                     whole = len(ids) // 4

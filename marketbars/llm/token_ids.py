@@ -1,16 +1,14 @@
-"""Token ids of whole texts, with each distinct word encoded once per task."""
+"""Token ids of whole texts, with each distinct word encoded once."""
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterable
-
-import numpy as np
+from array import array
+from functools import cache
 
 #: Characters that split words in Python but not in the tokenizer.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 def default_vocabulary() -> str:
@@ -21,11 +19,13 @@ def default_vocabulary() -> str:
 class WordIds(dict):
     """Maps a word to its ids, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that never join text across white space and drop it, so that
-    a text's ids are those of its words in turn. ``limit`` bounds the words kept.
+    For tokenizers that lower-case, that keep letters apart from marks, and that
+    drop white space and never join text across it. A text's ids are then those
+    of its words in turn, and a word's are those of its letters and its mark.
+    ``limit`` bounds the words kept.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 700_000):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -34,28 +34,34 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def add(self, texts: Iterable[str | None]) -> None:
-        """Encode the words of ``texts`` that are not known yet, all at once."""
-        if len(self) > self.limit:
+    def __missing__(self, word: str) -> bytes:
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
+        if letters.isalpha():
+            plain = letters.lower() if letters.isascii() else letters
+            if plain != word:
+                return self[plain] + (self[mark] if mark else b"")
+        if len(self) >= self.limit:
             self.clear()
-        new = list({word for text in texts if text for word in text.split()} - self.keys())
-        self.update(zip(new, self.whole(new)))
+        self[word] = ids = self.whole(word)
+        return ids
 
-    def __missing__(self, word: str) -> bytes:
-        return self.whole([word])[0]
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; none for a null or blank one."""
         if not text:
             return b""
-        if _ODD_SPACE.search(text):
-            return self.whole([text])[0]
+        if any(c in text for c in _ODD_SPACE):
+            return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The words of one vocabulary, shared by all tasks that a Python worker runs."""
+    return WordIds(path)
+
+
 def crc32(ids: bytes) -> int:
     return zlib.crc32(ids)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm import tables
 from marketbars.llm.order import in_order
-from marketbars.llm.token_ids import WordIds, crc32, default_vocabulary
+from marketbars.llm.token_ids import crc32, default_vocabulary, word_ids
 from marketbars.session import work_dir
 
 HEAD, FOOT = struct.Struct("<QI"), struct.Struct("<Ic")
@@ -81,11 +81,10 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, wi
     kind = {2: "<u2", 4: "<u4"}[width]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for batch in batches:
             for start, stop in tables.pieces(batch.column("text")):
                 texts = batch.column("text")[start:stop].to_pylist()
-                words.add(texts)
                 out = []
                 for doc_id, text in zip(batch.column("doc_id")[start:stop].to_pylist(), texts):
                     ids = np.append(np.frombuffer(words.encode(text), "<u4"), end_id)
