@@ -40,17 +40,38 @@ def trunc4(c: Column | str) -> Column:
     return (_col(c) * F.lit(1e4)).cast("long") / F.lit(1e4)
 
 
+def exact_sums(c: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the sum of the values as two whole numbers, without rounding.
+
+    A value is the first number times 2**-20 plus the second times 2**-80.
+    Both steps only move the binary point, so they are exact for values below
+    2**43 whose last binary digit is at 2**-80 or above.
+    """
+    scaled = _col(c) * F.lit(2.0**20)
+    whole = F.floor(scaled)
+    rest = F.floor((scaled - whole.cast("double")) * F.lit(2.0**60))
+    return F.sum(whole.cast("decimal(20,0)")), F.sum(rest.cast("decimal(20,0)"))
+
+
+def mean_of_sums(whole: Column, rest: Column, n: Column) -> Column:
+    """The double nearest the mean of ``n`` values with these :func:`exact_sums`."""
+    n = n.cast("decimal(18,0)")
+    quotient = (whole - whole % n) / n
+    remainder = ((whole % n) * F.lit(2**60).cast("decimal(19,0)")).cast("decimal(38,0)") + rest.cast("decimal(37,0)")
+    fraction = (remainder.cast("decimal(34,0)") / n).cast("decimal(27,4)")
+    total = (quotient.cast("decimal(19,0)") * F.lit(2**60).cast("decimal(19,0)")).cast("decimal(34,0)") + fraction
+    return total.cast("double") * F.lit(2.0**-80)
+
+
 def exact_mean(c: Column | str) -> Column:
     """Aggregate: the double nearest the exact mean of the non-null values.
 
     Summing doubles in whatever order the shuffle delivers them changes the
     last bits of the mean, and truncation to four decimals turns those bits
-    into visible differences. The sum is taken in an exact decimal instead,
-    so the result does not depend on partitioning.
+    into visible differences. So the sum is exact (see :func:`exact_sums`) and
+    divided once.
     """
-    c = _col(c)
-    total = F.sum(c.cast(SUM_DECIMAL))
-    return (total / F.count(c).cast("decimal(20,0)")).cast("double")
+    return mean_of_sums(*exact_sums(c), F.count(_col(c)))
 
 
 def try_ratio(num: Column, den: Column) -> Column:

@@ -10,6 +10,8 @@ folder and returns what it wrote, read back from there.
 
 from __future__ import annotations
 
+from inspect import signature
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,10 +275,18 @@ def main() -> None:
     args = job_arguments(
         "Move bars between topics, hashes, search indexes and tables.",
         ("job", {"choices": sorted(JOBS)}),
+        ("--servers", {"help": "Kafka bootstrap servers, for the publishing jobs"}),
+        ("--topic", {"help": "target topic of the republishing jobs"}),
+        ("--index-url", {"dest": "url", "help": "search service, for the indexing jobs"}),
+        ("--hash-host", {"dest": "host", "help": "key-value server, for the hash job"}),
     )
+    job = JOBS[args.job]
+    services = {k: v for k in ("servers", "topic", "url", "host") if (v := getattr(args, k)) is not None}
+    if unknown := services.keys() - signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = session_for(args, args.job)
     target = {"daily-upsert": "table_folder"}.get(args.job, "folder")
-    JOBS[args.job](spark, args.tables, **{target: args.out})
+    job(spark, args.tables, **{target: args.out}, **services)
 
 
 if __name__ == "__main__":

@@ -53,7 +53,12 @@ def read_rollup(spark: SparkSession, store: str) -> DataFrame:
     table = os.path.join(store, "table")
     if not _exists(spark, table):
         return spark.createDataFrame([], ROLLUP_SCHEMA).drop("day")
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(table).drop("day")
+    return _hours(spark, table).drop("day")
+
+
+def _hours(spark: SparkSession, table: str) -> DataFrame:
+    """The stored hours, without the rows that only mark a day as recomputed."""
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(table).where("time is not null")
 
 
 def refresh_hourly_rollup(spark: SparkSession, bars: DataFrame, store: str, until=None) -> int:
@@ -89,13 +94,15 @@ def refresh_hourly_rollup(spark: SparkSession, bars: DataFrame, store: str, unti
     days = touched.select("day").distinct()
     if _exists(spark, table):
         kept = (
-            spark.read.schema(ROLLUP_SCHEMA).parquet(table)
+            _hours(spark, table)
             .join(days, "day", "left_semi")
             .join(touched_labels, ["venue", "symbol", "day", "time"], "left_anti")
         )
         merged = kept.unionByName(recomputed)
     else:
         merged = recomputed
+    # Overwriting skips a day without rows, so each touched day gets a row without a time.
+    merged = merged.unionByName(days, allowMissingColumns=True)
     run = new_segment_id()
     staging = os.path.join(store, "staging", run)
     merged.write.mode("overwrite").partitionBy("day").parquet(staging)

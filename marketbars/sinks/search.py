@@ -29,11 +29,25 @@ def document_id(*parts: Column | str) -> Column:
     return F.sha2(F.concat_ws("|", *[c.cast("string") for c in cols]), 256)
 
 
-def documents(df: DataFrame, index: Column | str, id_parts: Sequence[str], fields: dict[str, Column]) -> DataFrame:
-    """``(index, doc_id, source)`` with ``source`` a JSON object of strings."""
+def documents(df: DataFrame, index: Column | str, id_parts: Sequence[str], fields: dict[str, Column],
+              keep: Sequence[str] = ()) -> DataFrame:
+    """``(index, doc_id, source)`` with ``source`` a JSON object of strings, and the columns ``keep``."""
     idx = F.lit(index) if isinstance(index, str) else index
     body = F.to_json(F.struct(*[c.cast("string").alias(name) for name, c in fields.items()]))
-    return df.select(idx.alias("index"), document_id(*id_parts).alias("doc_id"), body.alias("source"))
+    return df.select(idx.alias("index"), document_id(*id_parts).alias("doc_id"), body.alias("source"), *keep)
+
+
+def check_answer(answer: dict) -> None:
+    """Raise on any failed item of a bulk answer.
+
+    A version conflict (409) is none: the index already holds a newer document.
+    """
+    failed = [
+        result for item in answer.get("items", []) for result in item.values()
+        if result.get("status", 200) >= 300 and result["status"] != 409
+    ]
+    if failed or (answer.get("errors") and not answer.get("items")):
+        raise RuntimeError(f"the index refused {len(failed) or 'some'} documents, first: {failed[:1]}")
 
 
 def _bulk_post(url: str, rows: Iterable, version: str | None = None, batch: int = 1000,
@@ -49,8 +63,7 @@ def _bulk_post(url: str, rows: Iterable, version: str | None = None, batch: int
         )
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             answer = json.loads(resp.read().decode("utf-8"))
-        if answer.get("errors"):
-            raise RuntimeError("bulk request reported errors")
+        check_answer(answer)
         lines.clear()
 
     for row in rows:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions import day_label, is_number, minute_label, nan_to_null, trunc4
-from marketbars.functions.numeric import SUM_DECIMAL
+from marketbars.functions.numeric import exact_sums, mean_of_sums
 from marketbars.schema import SERIES
 
 PERIOD_SECONDS = {"hour": 3600, "day": 86400}
@@ -78,13 +78,15 @@ def stream_price_rollup(
     seconds = PERIOD_SECONDS[grain]
     label = minute_label if grain == "hour" else day_label
     minutes = current_minutes(bars, seconds, delay, keys)
+    whole, rest = exact_sums("price")
     rolled = minutes.groupBy(*keys, "period_end").agg(
-        F.sum(F.col("price").cast(SUM_DECIMAL)).alias("_s"),
+        whole.alias("_whole"),
+        rest.alias("_rest"),
         F.count("price").alias("_n"),
         F.min("price").alias("_lo"),
         F.max("price").alias("_hi"),
     )
-    mean = (F.col("_s") / F.col("_n").cast("decimal(20,0)")).cast("double")
+    mean = mean_of_sums(F.col("_whole"), F.col("_rest"), F.col("_n"))
     start = F.timestamp_seconds(F.unix_seconds("period_end") - seconds)
     return rolled.select(
         *keys,
@@ -104,22 +106,23 @@ def stream_sliding_range(
 ) -> DataFrame:
     """Truncated min, max and ratio over sliding windows, per closed window.
 
-    Panes (one per series and slide period) are placed into the sliding
-    windows that contain their end instant; those windows, shifted back by
-    one slide, are exactly the ones that contain the pane.
+    Panes (one per series and slide period) are placed into sliding windows by
+    their end instant. The windows start and end a microsecond late, so that a
+    pane belongs to the window that ends with it, and a window closes as soon
+    as the watermark passes its end.
     """
     seconds = slide_hours * 3600
     minutes = current_minutes(bars, seconds, delay, keys)
     panes = minutes.groupBy(*keys, "period_end").agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"))
     ranged = panes.groupBy(
-        *keys, F.window("period_end", f"{size_hours} hours", f"{slide_hours} hours").alias("w")
+        *keys, F.window("period_end", f"{size_hours} hours", f"{slide_hours} hours", "1 microsecond").alias("w")
     ).agg(F.min("_lo").alias("_min"), F.max("_hi").alias("_max"))
     ratio = F.when(
         F.col("_min") != 0, ((F.lit(1e4) * F.col("_max")) / F.col("_min")).cast("long") / F.lit(1e4)
     )
     return ranged.select(
         *keys,
-        F.timestamp_seconds(F.unix_seconds("w.start") - seconds).alias("window_start"),
+        F.timestamp_seconds(F.unix_seconds("w.start")).alias("window_start"),
         trunc4("_min").alias("min_price"),
         trunc4("_max").alias("max_price"),
         ratio.alias("ratio"),

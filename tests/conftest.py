@@ -1,23 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables."""
+"""Shared fixtures: one local Spark session and folders of test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
+from bar_tables import data_dir
 
 from marketbars.session import build_session
 
-TABLES = ("minute_bars", "bar_feed", "kv_bars", "bar_docs", "price_history")
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables (``sf0.01``, ``odd``, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marketbars-tests-")
@@ -31,16 +22,6 @@ def spark():
     yield session
 
 
-def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("set TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"create view {name} as select * from read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")

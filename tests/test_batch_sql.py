@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck_for
+from bar_tables import duck_for
 from marketbars.operators import alerts, insights, profiles, quality, rollups
 from marketbars.operators.bars import CLEAN_BARS_SQL, CURRENT_BARS_SQL
 from marketbars.plans import analytics, exports
@@ -57,7 +57,7 @@ CASES = {
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, name, scale):
-    from conftest import data_dir
+    from bar_tables import data_dir
 
     job, sql, exact = CASES[name]
     tables = data_dir(scale)

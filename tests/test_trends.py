@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from conftest import data_dir, duck_for
+from bar_tables import data_dir, duck_for
 from marketbars.operators.bars import CLEAN_BARS_SQL
 from marketbars.operators.trends import sustained_trend_alerts, sustained_trend_plain
 from marketbars.plans import analytics
