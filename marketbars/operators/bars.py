@@ -3,8 +3,8 @@
 A loader may store the same minute several times: exact repeats, and
 restatements with new measures and a later ``ingest_ts``. Every analytic reads
 the *current* bar of a minute: the latest ``ingest_ts``; among rows tied on it
-the highest price, then the highest volume, with null and ``NaN`` ranking
-lowest. The *clean* bars are the current bars whose price is a number.
+the highest price, then the highest volume, then the highest turnover, with
+null and ``NaN`` ranking lowest. The *clean* bars are the current bars whose price is a number.
 
 The resolution is an aggregation on ``(venue, symbol, ts)``, not a window: the
 partial aggregate collapses repeats before the shuffle, so a minute copied
@@ -71,6 +71,7 @@ def current_bars(
             F.col("ingest_ts").alias("_r_ingest"),
             nan_to_null("price").alias("_r_price"),
             nan_to_null("volume").alias("_r_volume"),
+            *[nan_to_null(c).alias("_r_turnover") for c in payload if c == "turnover"],
             *[F.col(c) for c in payload],
         )
     ).alias("_best")
@@ -104,6 +105,7 @@ with b as (
       order by ingest_ts desc,
                case when isnan(price) then null else price end desc nulls last,
                case when isnan(volume) then null else volume end desc nulls last,
+               case when isnan(turnover) then null else turnover end desc nulls last,
                turnover desc nulls last, volume desc nulls last, price desc nulls last,
                open desc nulls last, high desc nulls last, low desc nulls last,
                close desc nulls last) as rn
@@ -120,6 +122,7 @@ select * exclude (rn) from (
     order by ingest_ts desc,
              case when isnan(price) then null else price end desc nulls last,
              case when isnan(volume) then null else volume end desc nulls last,
+             case when isnan(turnover) then null else turnover end desc nulls last,
              turnover desc nulls last, volume desc nulls last, price desc nulls last,
              open desc nulls last, high desc nulls last, low desc nulls last,
              close desc nulls last) as rn

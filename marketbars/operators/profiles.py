@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions import is_number, iso_weekday, shifted_by_zone
+from marketbars.functions import is_number, iso_weekday, shifted_by_zone, try_ratio
 from marketbars.functions.numeric import SUM_DECIMAL
 from marketbars.schema import SERIES
 
@@ -103,6 +103,24 @@ def calendar_profile(
     return _profile_table(tagged, [], keys)
 
 
+def hour_of_day_by_quarter(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Mean volume per UTC hour of the day for each quarter, to see busy hours drift.
+
+    ``volume_index`` compares an hour with the mean of the quarter's hours, and
+    ``volume_rank`` is 1 for the busiest one; of equal hours the earlier is first.
+    Bars without a volume take no part.
+    """
+    quarter = F.date_trunc("quarter", "ts").cast("date").alias("quarter")
+    hours = bars.where(is_number("volume")).groupBy(*keys, quarter, F.hour("ts").alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("volume").cast(SUM_DECIMAL)).alias("_sv")
+    ).select(*keys, "quarter", "slot", "n", _mean("_sv", "n").alias("avg_volume"))
+    day = Window.partitionBy(*keys, "quarter")
+    return hours.withColumns({
+        "volume_index": try_ratio(F.col("avg_volume"), F.avg("avg_volume").over(day)),
+        "volume_rank": F.row_number().over(day.orderBy(F.desc("avg_volume"), "slot")),
+    })
+
+
 def calendar_dashboard(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """All four calendar profiles in one pass, tagged by ``profile``.
 
@@ -201,6 +219,16 @@ from p
 group by grouping sets ((profile, venue, symbol, y, s), (profile, venue, symbol, s))
 """
 
+HOUR_OF_DAY_BY_QUARTER_SQL = """
+, q as (
+  select venue, symbol, date_trunc('quarter', ts)::date as quarter, hour(ts)::int as slot, count(*) as n,
+         (sum(volume::decimal(38,18)) / count(*))::double as avg_volume
+  from b where volume is not null and not isnan(volume) group by all)
+select *, case when avg(avg_volume) over d != 0 then avg_volume / avg(avg_volume) over d end as volume_index,
+       (row_number() over (partition by venue, symbol, quarter order by avg_volume desc, slot))::int as volume_rank
+from q window d as (partition by venue, symbol, quarter)
+"""
+
 TREND_SQL_TEMPLATE = """
 select venue, symbol, ts::date as period, count(*) as n, avg(price) as avg_price,
        avg(case when not isnan({m}) then {m} end) as avg_{m},

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from marketbars.functions import (
     day_label,
     exact_mean,
+    is_number,
     minute_label,
     trunc4,
+    try_ratio,
 )
+from marketbars.functions.numeric import SUM_DECIMAL
 from marketbars.schema import SERIES
 
 GRAIN_UNITS = {"hour": "1 hour", "day": "1 day"}
@@ -71,6 +74,32 @@ def daily_prices(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return price_rollup(bars, "day", keys)
 
 
+def price_candles(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Hourly and daily candles from the bars' weighted prices, untruncated.
+
+    The stored open, high, low and close are not used. Volume and turnover are
+    summed over the bars that have both; ``vwap`` is their ratio. Days are put
+    together from their hours, so both grains agree and bars are read once.
+    """
+    both = is_number("volume") & is_number("turnover")
+    total = lambda c: F.sum(F.when(both, F.col(c)).cast(SUM_DECIMAL)).alias(c)
+    hours = bars.groupBy(*keys, F.date_trunc("hour", "ts").alias("period")).agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("price", "ts").alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", "ts").alias("close"), total("volume"), total("turnover"),
+    )
+    days = hours.groupBy(*keys, F.date_trunc("day", "period").alias("_day")).agg(
+        F.sum("n").alias("n"), F.min_by("open", "period").alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", "period").alias("close"),
+        F.sum("volume").alias("volume"), F.sum("turnover").alias("turnover"),
+    ).withColumnRenamed("_day", "period")
+    candles = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
+    volume, turnover = F.col("volume").cast("double"), F.col("turnover").cast("double")
+    return candles.select(
+        *keys, "grain", "period", "n", "open", "high", "low", "close", volume.alias("volume"), turnover.alias("turnover"),
+        try_ratio(turnover, volume).alias("vwap"),
+    )
+
+
 def sliding_price_range(
     bars: DataFrame,
     size_hours: int = 24,
@@ -144,6 +173,16 @@ select venue, symbol, strftime(date_trunc('day', ts), '%Y-%m-%d') as time,
 from b group by venue, symbol, date_trunc('day', ts)
 """
 
+PRICE_CANDLES_SQL = """
+, t as (select *, volume is not null and not isnan(volume) and turnover is not null and not isnan(turnover) as traded from b),
+c as (
+  select venue, symbol, g as grain, date_trunc(g, ts) as period, count(*) as n, arg_min(price, ts) as open,
+         max(price) as high, min(price) as low, arg_max(price, ts) as close,
+         sum(volume) filter (where traded) as volume, sum(turnover) filter (where traded) as turnover
+  from t, (values ('hour'), ('day')) grains(g) group by all)
+select *, case when volume != 0 then turnover / volume end as vwap from c
+"""
+
 SLIDING_PRICE_RANGE_SQL = """
 , starts as (
   select venue, symbol, price,

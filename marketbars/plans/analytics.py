@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import alerts, insights, profiles, quality, trends
+from marketbars.operators import alerts, insights, outcomes, profiles, quality, rollups, trends
 from marketbars.operators.bars import PRICE, PRICE_VOLUME, TRADE, current_bars
 from marketbars.plans.common import bars_of, output_dir, prepare
 from marketbars.sinks.files import write_parquet
@@ -52,6 +52,11 @@ def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.threshold_alerts(bars_of(spark, tables_dir, TRADE))
 
 
+def series_limit_alerts(spark: SparkSession, tables_dir: str, percent: int = 95) -> DataFrame:
+    """Bars whose price, volume and turnover all reach the top of the series' own history."""
+    return alerts.series_limit_alerts(bars_of(spark, tables_dir, TRADE), percent)
+
+
 def change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose price, volume or turnover moved at least a limit from the previous bar."""
     return alerts.change_alerts(bars_of(spark, tables_dir, TRADE))
@@ -175,6 +180,29 @@ def volume_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.volume_response(bars_of(spark, tables_dir, PRICE_VOLUME))
 
 
+def hour_of_day_profile_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean volume per hour of the day and quarter, with each hour's index and rank."""
+    return profiles.hour_of_day_by_quarter(bars_of(spark, tables_dir, PRICE_VOLUME))
+
+
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily candles rebuilt from weighted prices."""
+    return rollups.price_candles(bars_of(spark, tables_dir, TRADE))
+
+
+def hour_timing_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result of trading each year on the cheapest and dearest hour of the year before."""
+    bars = bars_of(spark, tables_dir, PRICE_VOLUME)
+    return outcomes.hour_timing_backtest(bars, profiles.calendar_profile(bars, "hour_of_day"))
+
+
+def trend_alert_outcomes(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
+    """Whether prices keep moving after sustained-trend warnings, against ordinary bars."""
+    bars = bars_of(spark, tables_dir, PRICE)
+    rises, falls = (trends.sustained_trend_alerts(bars, way, minutes) for way in ("up", "down"))
+    return outcomes.trend_alert_outcomes(bars, rises, falls, minutes)
+
+
 # --- quality -----------------------------------------------------------------
 
 def turnover_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     return (spark.readStream if stream else spark.read).text(path)
 
 
+def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Archived bar files in folders ``topic=.../symbol=...``: one row per line, with its series."""
+    return spark.read.schema("value string, topic string, symbol string").option("lineSep", "\n").text(path)
+
+
 def read_rollup_csv(spark: SparkSession, path: str, grain: str) -> DataFrame:
     """Reload a rollup written as headerless CSV, with the schema of its grain.
 

@@ -12,9 +12,10 @@ import pytest
 
 from compare import assert_same_rows
 from bar_tables import duck_for
-from marketbars.operators import alerts, insights, profiles, quality, rollups
+from marketbars.operators import alerts, insights, outcomes, profiles, quality, ranks, rollups, trends
 from marketbars.operators.bars import CLEAN_BARS_SQL, CURRENT_BARS_SQL
-from marketbars.plans import analytics, exports
+from marketbars.operators.history import BAR_HISTORY_SQL
+from marketbars.plans import analytics, archives, exports
 
 HOUR_PROFILE = ", hp as (" + profiles.HOUR_OF_DAY_PROFILE_SQL + ")"
 MINUTE_PROFILE = ", mp as (" + profiles.MINUTE_OF_HOUR_PROFILE_SQL + ")"
@@ -27,6 +28,11 @@ CASES = {
     "bar_dedup": (analytics.bar_dedup, CURRENT_BARS_SQL, True),
     "threshold_alerts": (analytics.threshold_alerts, CLEAN_BARS_SQL + alerts.THRESHOLD_ALERTS_SQL, True),
     "change_alerts": (analytics.change_alerts, CLEAN_BARS_SQL + alerts.CHANGE_ALERTS_SQL, True),
+    "series_limit_alerts": (analytics.series_limit_alerts, CLEAN_BARS_SQL + alerts.SERIES_LIMIT_ALERTS_SQL, True),
+    "hour_timing_backtest": (analytics.hour_timing_backtest, CLEAN_BARS_SQL + HOUR_PROFILE + outcomes.HOUR_TIMING_BACKTEST_SQL, False),
+    "hour_of_day_profile_trend": (analytics.hour_of_day_profile_trend, CLEAN_BARS_SQL + profiles.HOUR_OF_DAY_BY_QUARTER_SQL, False),
+    "price_candles": (analytics.price_candles, CLEAN_BARS_SQL + rollups.PRICE_CANDLES_SQL, False),
+    "bar_history_build": (archives.bar_history_build, BAR_HISTORY_SQL, True),
     "consecutive_high_alerts": (analytics.consecutive_high_alerts, CLEAN_BARS_SQL + alerts.CONSECUTIVE_HIGH_ALERTS_SQL, True),
     "high_price_repeat_matches": (analytics.high_price_repeat_matches, CLEAN_BARS_SQL + alerts.HIGH_PRICE_REPEAT_MATCHES_SQL, True),
     "repeated_matches_all": (analytics.repeated_matches_all, CLEAN_BARS_SQL + alerts.REPEATED_MATCHES_ALL_SQL, True),
@@ -100,3 +106,24 @@ def test_change_alerts_lookback_one_matches_change_alerts(spark, sf001):
         "venue", "symbol", "ts", "measure", "previous", "current", "change"
     )
     assert_same_rows(one, plain_rest.collect(), exact=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trend_alert_outcomes(spark, scale):
+    from bar_tables import data_dir
+
+    tables = data_dir(scale)
+    con = duck_for(tables)
+    con.execute("create table rises as " + trends.SUSTAINED_RISE_ALERTS_SQL)
+    con.execute("create table falls as " + trends.SUSTAINED_FALL_ALERTS_SQL)
+    expected = con.execute(CLEAN_BARS_SQL + outcomes.TREND_ALERT_OUTCOMES_SQL).fetchall()
+    assert_same_rows(analytics.trend_alert_outcomes(spark, tables).collect(), expected)
+
+
+def test_median_and_limit_of_a_long_series(spark):
+    # 30,001 rows are ranked through a bracket, 4 rows as a whole.
+    long = spark.range(30_001).selectExpr("'long' as k", "cast((id * 7919) % 30001 as double) as v")
+    rows = long.union(spark.createDataFrame([("short", 1.0), ("short", 1.0), ("short", 2.0), ("short", 9.0)], "k string, v double"))
+    assert sorted(map(tuple, ranks.medians(rows, ["k"], "v").collect())) == [("long", 30_001, 15_000.0), ("short", 4, 1.5)]
+    limit = ranks.ranked_values(rows, ["k"], "v", 0.95, {"limit": ranks.F.expr("(n * 95 + 99) div 100")})
+    assert sorted(map(tuple, limit.collect())) == [("long", 30_001, 28_500.0), ("short", 4, 9.0)]
