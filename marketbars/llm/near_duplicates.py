@@ -26,8 +26,8 @@ from marketbars.llm import tables
 from marketbars.llm.components import components
 from marketbars.llm.shingles import mix, shingle_sets
 
-#: Slots of the table of shingle counts, and counts sent in one row.
-SLOTS, BLOCK = 1 << 22, 1 << 12
+#: Slots of the table of shingle counts as a power of 2, and counts sent in one row.
+SLOT_BITS, BLOCK = 23, 1 << 12
 #: Bits of the table that names the documents whose texts are needed.
 BITS = 1 << 24
 #: Stands for a null doc_id, so that such rows take part.
@@ -35,7 +35,7 @@ NO_ID = -(1 << 63)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - 22)).astype(np.int64)
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -43,30 +43,34 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
     All shingles of all documents count. The table has a fixed size, so it can
     go to every task; it only decides an order, where shared slots do no harm.
+    For the same reason, a task may stop counting a slot at 255.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int32)
+        counts = np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
             for start, stop in tables.pieces(batch.column(0)):
                 hashes, _ = shingle_sets(batch.column(0)[start:stop], width)
                 np.add.at(counts, _slots(hashes), 1)
-        for block in np.flatnonzero(counts.reshape(-1, BLOCK).any(1)):
-            part = counts[block * BLOCK : (block + 1) * BLOCK]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [part.tobytes()]})
+        counts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, BLOCK)
+        for block in np.flatnonzero(counts.any(1)):
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts[block].tobytes()]})
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK, np.int64)
         for batch in parts:
             for part in batch.column("counts"):
-                total += np.frombuffer(part.as_buffer(), np.int32)
-        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
-
-    schema = "block int, counts binary"
-    total = np.zeros(SLOTS, np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
-        total[row.block * BLOCK : (row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.int64)
-    return np.packbits(total >= 16 + 4 * total.sum() // SLOTS)
+                total += np.frombuffer(part.as_buffer(), np.uint8)
+        # Rare shingles alone fill slots about evenly, so the excess shows a common one at any corpus size.
+        usual = np.median(total)
+        full = np.packbits(total >= 16 + usual + 4 * np.sqrt(usual))
+        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "full": [full.tobytes()]})
+
+    found = np.zeros(((1 << SLOT_BITS) // BLOCK, BLOCK // 8), np.uint8)
+    sent = docs.select("text").mapInArrow(count, "block int, counts binary")
+    for row in sent.groupBy("block").applyInArrow(add, "block int, full binary").collect():
+        found[row.block] = np.frombuffer(row.full, np.uint8)
+    return found.ravel()
 
 
 def _digests(docs: DataFrame, common: np.ndarray, percent: int, width: int) -> DataFrame:
