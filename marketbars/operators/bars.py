@@ -9,6 +9,9 @@ null and ``NaN`` ranking lowest. The *clean* bars are the current bars whose pri
 The resolution is an aggregation on ``(venue, symbol, ts)``, not a window: the
 partial aggregate collapses repeats before the shuffle, so a minute copied
 millions of times still reaches one reducer as a handful of rows.
+
+Jobs that go on to work within hours or days can have the bars laid out by
+series and day instead. The resolution and what follows then share one shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from marketbars.schema import MEASURES, SERIES
 
 BAR_COLUMNS = (*SERIES, "ts", *MEASURES, "ingest_ts")
 
+#: Column that names the UTC day of bars that are laid out by series and day.
+DAY = "_day"
+
 
 # Order in which the remaining fields break ties after the ranking (ingest
 # time, price, volume). A job that needs only some columns carries the prefix
@@ -52,7 +58,7 @@ def _payload(available: Sequence[str], columns: Sequence[str] | None) -> list[st
 
 
 def current_bars(
-    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None
+    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None, by_day: bool = False
 ) -> DataFrame:
     """One row per ``(keys, ts)``: the current version of each minute.
 
@@ -62,10 +68,17 @@ def current_bars(
     every ranking field are resolved by the remaining fields in
     ``TIE_ORDER``, so the values of any prefix of it are the same as in the
     full resolution.
+
+    With ``by_day``, bars are shuffled by series and day, and keep the column
+    :data:`DAY`: grouping by it as well needs no further shuffle.
     """
     keys = list(keys)
     available = [c for c in bars.columns if c not in (*keys, "ts")]
     payload = _payload(available, columns)
+    minute = [*keys, "ts"]
+    if by_day:
+        bars = bars.withColumn(DAY, F.date_trunc("day", "ts")).repartition(*keys, DAY)
+        minute.append(DAY)
     best = F.max(
         F.struct(
             F.col("ingest_ts").alias("_r_ingest"),
@@ -76,15 +89,20 @@ def current_bars(
         )
     ).alias("_best")
     out = [c for c in available if c in payload]
-    return bars.groupBy(*keys, "ts").agg(best).select(*keys, "ts", *[F.col(f"_best.{c}").alias(c) for c in out])
+    return bars.groupBy(*minute).agg(best).select(*minute, *[F.col(f"_best.{c}").alias(c) for c in out])
 
 
 def clean_bars(
-    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None
+    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] | None = None, by_day: bool = False
 ) -> DataFrame:
     """Current bars whose price is neither null nor ``NaN``."""
     cols = None if columns is None else [*columns, *(["price"] if "price" not in columns else [])]
-    return current_bars(bars, keys, cols).filter(is_number("price"))
+    return current_bars(bars, keys, cols, by_day).filter(is_number("price"))
+
+
+def day_column(bars: DataFrame) -> list[str]:
+    """The column :data:`DAY` if the bars are laid out by it, to group by or to carry along."""
+    return [DAY] if DAY in bars.columns else []
 
 
 def trade_measures(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

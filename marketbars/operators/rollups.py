@@ -21,6 +21,7 @@ from marketbars.functions import (
     try_ratio,
 )
 from marketbars.functions.numeric import SUM_DECIMAL
+from marketbars.operators.bars import day_column
 from marketbars.schema import SERIES
 
 GRAIN_UNITS = {"hour": "1 hour", "day": "1 day"}
@@ -41,16 +42,15 @@ def price_rollup(
     """Mean, minimum and maximum price per series and UTC hour or day.
 
     The bucket is the epoch-aligned period holding the bar; the label is its
-    start, ``yyyy-MM-dd HH:mm`` for hours and ``yyyy-MM-dd`` for days. The
-    aggregate is partial before the shuffle, so its cost is one exchange of
-    one row per (map partition, series, period).
+    start, ``yyyy-MM-dd HH:mm`` for hours and ``yyyy-MM-dd`` for days. Bars
+    that are laid out by series and day are not shuffled again.
     """
     if grain not in GRAIN_UNITS:
         raise ValueError(f"grain must be one of {sorted(GRAIN_UNITS)}")
     period = F.date_trunc(grain, "ts")
     label = minute_label if grain == "hour" else day_label
     return (
-        bars.groupBy(*keys, period.alias("_period"))
+        bars.groupBy(*keys, *day_column(bars), period.alias("_period"))
         .agg(
             exact_mean("price").alias("_avg"),
             F.min("price").alias("_min"),
@@ -83,16 +83,17 @@ def price_candles(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """
     both = is_number("volume") & is_number("turnover")
     total = lambda c: F.sum(F.when(both, F.col(c)).cast(SUM_DECIMAL)).alias(c)
-    hours = bars.groupBy(*keys, F.date_trunc("hour", "ts").alias("period")).agg(
+    hours = bars.groupBy(*keys, *day_column(bars), F.date_trunc("hour", "ts").alias("period")).agg(
         F.count(F.lit(1)).alias("n"), F.min_by("price", "ts").alias("open"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.max_by("price", "ts").alias("close"), total("volume"), total("turnover"),
     )
-    days = hours.groupBy(*keys, F.date_trunc("day", "period").alias("_day")).agg(
+    day = F.col(*day_column(bars)) if day_column(bars) else F.date_trunc("day", "period")
+    days = hours.groupBy(*keys, day.alias("_start")).agg(
         F.sum("n").alias("n"), F.min_by("open", "period").alias("open"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.max_by("close", "period").alias("close"),
         F.sum("volume").alias("volume"), F.sum("turnover").alias("turnover"),
-    ).withColumnRenamed("_day", "period")
-    candles = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
+    ).withColumnRenamed("_start", "period")
+    candles = hours.drop(*day_column(bars)).withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
     volume, turnover = F.col("volume").cast("double"), F.col("turnover").cast("double")
     return candles.select(
         *keys, "grain", "period", "n", "open", "high", "low", "close", volume.alias("volume"), turnover.alias("turnover"),
@@ -120,7 +121,7 @@ def sliding_price_range(
     copies = size_hours // slide_hours
     slide_s = slide_hours * 3600
     pane = (F.floor(F.unix_seconds("ts") / slide_s) * slide_s).cast("long")
-    panes = bars.groupBy(*keys, pane.alias("_pane")).agg(
+    panes = bars.groupBy(*keys, *day_column(bars), pane.alias("_pane")).agg(
         F.min("price").alias("_lo"), F.max("price").alias("_hi")
     )
     starts = panes.select(

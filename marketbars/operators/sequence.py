@@ -18,11 +18,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
+from marketbars.operators.bars import DAY as CHUNK
 
 
-def _chunk(ts: str) -> Column:
-    return F.date_trunc("day", F.col(ts))
+def _in_days(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Rows with their day, which bars laid out by series and day have already.
+
+    Rows without a key or a time belong to no series. Leaving them out here lets
+    both sides of the later join read the same shuffled bars.
+    """
+    if order != "ts" or CHUNK not in df.columns:
+        df = df.withColumn(CHUNK, F.date_trunc("day", order))
+    for c in (*keys, order, CHUNK):
+        df = df.where(F.col(c).isNotNull())
+    return df
 
 
 def series_context(
@@ -43,7 +52,7 @@ def series_context(
     """
     keys = list(keys)
     counts = counts or {}
-    d = df.withColumn(CHUNK, _chunk(order))
+    d = _in_days(df, keys, order)
     for name, cond in counts.items():
         d = d.withColumn(f"_c_{name}", F.when(cond, 1).otherwise(0))
 
@@ -112,7 +121,7 @@ def with_recent(
     bounded by ``depth * depth`` values per day whatever the data.
     """
     keys = list(keys)
-    d = df.withColumn(CHUNK, _chunk(order))
+    d = _in_days(df, keys, order)
     pair = F.struct(F.col(order).alias("_o"), F.col(value).alias("_v"))
     tail = d.groupBy(*keys, CHUNK).agg(
         F.slice(F.sort_array(F.collect_list(pair), asc=False), 1, depth).alias("_tail")

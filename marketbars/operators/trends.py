@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.operators.bars import CLEAN_BARS_SQL
+from marketbars.operators.bars import CLEAN_BARS_SQL, day_column
 from marketbars.operators.sequence import series_context
 from marketbars.schema import SERIES
 
@@ -240,7 +240,7 @@ def sustained_trend_alerts(
     if direction not in ("up", "down"):
         raise ValueError("direction must be 'up' or 'down'")
     interval = interval_minutes * 60_000_000
-    ctx = series_context(bars.select(*keys, "ts", "price"), keys, previous=["price"])
+    ctx = series_context(bars.select(*keys, *day_column(bars), "ts", "price"), keys, previous=["price"])
     prev = F.col("prev.price")
     if seed is not None:
         prev = F.coalesce(prev, F.lit(float(seed)))

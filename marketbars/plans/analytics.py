@@ -70,40 +70,40 @@ def change_alerts_lookback(spark: SparkSession, tables_dir: str, lookback: int =
 def consecutive_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per run of consecutive bars above 10000, at the run's fifth bar."""
     return alerts.consecutive_matches(
-        bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(VERY_HIGH_PRICE), 5
+        bars_of(spark, tables_dir, TRADE, by_day=True), F.col("price") > F.lit(VERY_HIGH_PRICE), 5
     )
 
 
 def sustained_rise_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
     """Warn when a series' price kept rising, with no strict fall, for the interval."""
-    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE), "up", interval_minutes)
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE, by_day=True), "up", interval_minutes)
 
 
 def sustained_fall_alerts(spark: SparkSession, tables_dir: str, interval_minutes: int = 10) -> DataFrame:
     """Warn when a series' price kept falling, with no strict rise, for the interval."""
-    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE), "down", interval_minutes)
+    return trends.sustained_trend_alerts(bars_of(spark, tables_dir, PRICE, by_day=True), "down", interval_minutes)
 
 
 def high_price_repeat_matches(spark: SparkSession, tables_dir: str, limit: float = HIGH_PRICE) -> DataFrame:
     """Shortest match of six bars above ``limit`` from each qualifying bar, gaps allowed."""
-    return alerts.repeated_matches(bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(limit), 6)
+    return alerts.repeated_matches(bars_of(spark, tables_dir, TRADE, by_day=True), F.col("price") > F.lit(limit), 6)
 
 
 def repeated_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
     """Every match of six to ``max_len`` bars above 2000, gaps allowed."""
     return alerts.repeated_matches(
-        bars_of(spark, tables_dir, TRADE), F.col("price") > F.lit(HIGH_PRICE), 6, max_len
+        bars_of(spark, tables_dir, TRADE, by_day=True), F.col("price") > F.lit(HIGH_PRICE), 6, max_len
     )
 
 
 def followed_by_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bar above 2000 with the tenth later bar above 2000 (shortest match)."""
-    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10)
+    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE, by_day=True), n=10)
 
 
 def followed_by_matches_all(spark: SparkSession, tables_dir: str, max_len: int = MATCH_CAP) -> DataFrame:
     """Every match of a bar above 2000 followed by ten to ``max_len - 1`` such bars."""
-    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE), n=10, max_len=max_len)
+    return alerts.followed_by_matches(bars_of(spark, tables_dir, TRADE, by_day=True), n=10, max_len=max_len)
 
 
 # --- profiles and trends -----------------------------------------------------
@@ -187,7 +187,7 @@ def hour_of_day_profile_trend(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly and daily candles rebuilt from weighted prices."""
-    return rollups.price_candles(bars_of(spark, tables_dir, TRADE))
+    return rollups.price_candles(bars_of(spark, tables_dir, TRADE, by_day=True))
 
 
 def hour_timing_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of missing or empty minutes between consecutive clean bars."""
-    return quality.feed_gaps(bars_of(spark, tables_dir, PRICE))
+    return quality.feed_gaps(bars_of(spark, tables_dir, PRICE, by_day=True))
 
 
 def late_row_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

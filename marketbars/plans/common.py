@@ -17,14 +17,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def bars_of(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+def bars_of(spark: SparkSession, tables_dir: str, columns=None, by_day: bool = False) -> DataFrame:
     """The clean current bars of ``minute_bars`` in ``tables_dir``.
 
     ``columns`` names the measures the job needs (see
     :data:`marketbars.operators.bars.TIE_ORDER`); only those are read.
+    ``by_day`` lays them out by series and day, for work within days.
     """
     prepare(spark)
-    return clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=columns)
+    return clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=columns, by_day=by_day)
 
 
 def output_dir(spark: SparkSession, out: str | None, job: str) -> str:

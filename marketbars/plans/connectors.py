@@ -91,7 +91,11 @@ def kv_snapshot_republish(
     target = None if servers else output_dir(spark, folder, "republished")
     recs = topics.records(lines, F.lit(topic), "hash", "value")
     topics.publish(recs, servers, target)
-    return lines
+    if servers:
+        return lines
+    # A record does not carry the field, so the entries found among the published records are returned.
+    found = topics.read_published(spark, target).select("key", F.col("value").alias("line"))
+    return lines.join(found, (F.col("hash") == F.col("key")) & F.col("value").eqNullSafe(F.col("line")), "left_semi")
 
 
 def bar_lines(bars: DataFrame) -> DataFrame:
@@ -210,12 +214,12 @@ def _index_rollup(spark, rollup: DataFrame, grain: str, suffix: str, url, folder
 
 def rollup_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-hour"):
     """Index the hourly rollup, one document per series and hour."""
-    return _index_rollup(spark, hourly_prices(bars_of(spark, tables_dir, PRICE)), "hour", "Hour", url, folder, index_name, files)
+    return _index_rollup(spark, hourly_prices(bars_of(spark, tables_dir, PRICE, by_day=True)), "hour", "Hour", url, folder, index_name, files)
 
 
 def daily_rollup_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-day"):
     """Index the daily rollup, one document per series and day."""
-    return _index_rollup(spark, daily_prices(bars_of(spark, tables_dir, PRICE)), "day", "Day", url, folder, index_name, files)
+    return _index_rollup(spark, daily_prices(bars_of(spark, tables_dir, PRICE, by_day=True)), "day", "Day", url, folder, index_name, files)
 
 
 def minute_price_search_index(spark, tables_dir, url=None, folder=None, files=None, index_name="prices-minute"):
@@ -242,7 +246,7 @@ def daily_price_upsert(
     rerun leaves the table as it is.
     """
     prepare(spark)
-    new = daily_prices(clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=PRICE)).select(
+    new = daily_prices(clean_bars(read_table(spark, tables_dir, "minute_bars"), columns=PRICE, by_day=True)).select(
         "venue", "symbol", F.to_date("time").alias("day"), F.col("avg_price").alias("price")
     )
     if url:

@@ -66,12 +66,12 @@ def minute_price_export(spark: SparkSession, tables_dir: str, out: str | None =
 
 def hourly_price_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write truncated hourly mean, minimum and maximum price per series."""
-    return _export(spark, hourly_prices(bars_of(spark, tables_dir, PRICE)), out, "hourly_prices", "hour")
+    return _export(spark, hourly_prices(bars_of(spark, tables_dir, PRICE, by_day=True)), out, "hourly_prices", "hour")
 
 
 def daily_price_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write truncated daily mean, minimum and maximum price per series."""
-    return _export(spark, daily_prices(bars_of(spark, tables_dir, PRICE)), out, "daily_prices", "day")
+    return _export(spark, daily_prices(bars_of(spark, tables_dir, PRICE, by_day=True)), out, "daily_prices", "day")
 
 
 def calendar_split_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def sliding_range_monitor(
     spark: SparkSession, tables_dir: str, size_hours: int = 24, slide_hours: int = 1
 ) -> DataFrame:
     """Truncated 24-hour price range per series, sliding by one hour."""
-    return sliding_price_range(bars_of(spark, tables_dir, PRICE), size_hours, slide_hours)
+    return sliding_price_range(bars_of(spark, tables_dir, PRICE, by_day=True), size_hours, slide_hours)
 
 
 def sliding_range_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

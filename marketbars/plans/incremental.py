@@ -84,7 +84,7 @@ def refresh_hourly_rollup(spark: SparkSession, bars: DataFrame, store: str, unti
     relevant = arrived.withColumn("hour", hour).withColumn("day", F.to_date("hour")).join(
         touched, ["venue", "symbol", "day", "hour"], "left_semi"
     )
-    recomputed = hourly_prices(clean_bars(relevant.drop("hour", "day"))).withColumn(
+    recomputed = hourly_prices(clean_bars(relevant.drop("hour", "day"), by_day=True)).withColumn(
         "day", F.to_date(F.substring("time", 1, 10))
     )
     touched_labels = touched.select(

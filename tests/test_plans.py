@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from bar_tables import data_dir
+from marketbars.operators.bars import PRICE
+from marketbars.operators.rollups import price_rollup
 from marketbars.plans import analytics, connectors, exports
+from marketbars.plans.common import bars_of
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -60,3 +63,17 @@ def test_sustained_trend_python_is_bounded_to_grouped_steps(spark):
     plan = _plan(analytics.sustained_rise_alerts(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("FlatMapGroupsInPandas") == 3
+
+
+@pytest.mark.parametrize("grain", ["hour", "day"])
+def test_rollups_shuffle_the_bars_once(spark, grain):
+    plan = _plan(price_rollup(bars_of(spark, data_dir("sf0.01"), PRICE, by_day=True), grain))
+    assert plan.count("Exchange") == 1, plan
+
+
+@pytest.mark.parametrize("job", [analytics.change_alerts, analytics.feed_gaps, analytics.consecutive_high_alerts])
+def test_bars_are_read_once(spark, job):
+    found = job(spark, data_dir("sf0.01"))
+    found.collect()
+    plan = _plan(found).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1, plan
