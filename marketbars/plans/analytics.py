@@ -47,9 +47,9 @@ def bar_dedup(spark: SparkSession, tables_dir: str, out: str | None = None) -> D
 
 # --- alerts -------------------------------------------------------------------
 
-def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean bars where price, volume or turnover reaches its limit, with the measures named."""
-    return alerts.threshold_alerts(bars_of(spark, tables_dir, TRADE))
+def threshold_alerts(spark: SparkSession, tables_dir: str, mode: str = "any") -> DataFrame:
+    """Clean bars where price, volume or turnover (or with ``mode="all"`` each) reaches its limit, with the measures named."""
+    return alerts.threshold_alerts(bars_of(spark, tables_dir, TRADE), mode=mode)
 
 
 def series_limit_alerts(spark: SparkSession, tables_dir: str, percent: int = 95) -> DataFrame:

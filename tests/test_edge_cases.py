@@ -135,3 +135,15 @@ def test_threshold_alerts_name_measures(spark):
     b = bars(spark, [(0, 1, 1, 1, 1, 600.0, 10.0, 10000.0), (60, 1, 1, 1, 1, NAN, 2e6, 5.0), (120, 1, 1, 1, 1, 1.0, 1.0, 1.0)])
     out = sorted((int(r.ts.replace(tzinfo=UTC).timestamp()), r.breached) for r in alerts.threshold_alerts(b).collect())
     assert out == [(0, "price,volume"), (60, "turnover")]
+
+
+def test_threshold_alerts_for_any_or_all_measures(spark):
+    from marketbars.operators.alerts import threshold_alerts
+
+    bars = spark.createDataFrame(
+        [("V", "S", 1, 10.0, 5.0, 7.0), ("V", "S", 2, 10.0, 4.0, float("nan")), ("V", "S", 3, 9.0, None, 6.0)],
+        "venue string, symbol string, ts int, price double, volume double, turnover double",
+    )
+    limits = {"price": 10.0, "volume": 5.0, "turnover": 7.0}
+    found = {mode: [(r.ts, r.breached) for r in threshold_alerts(bars, limits, mode=mode).collect()] for mode in ("any", "all")}
+    assert found == {"any": [(1, "price,volume,turnover"), (2, "price")], "all": [(1, "price,volume,turnover")]}
