@@ -189,6 +189,18 @@ def test_url_rules_and_odd_urls(spark):
     assert (rows[1].host, rows[4].host, rows[5].path, rows[7].host) == ("net", "", "", "internet")
 
 
+def test_url_trees_block_unwanted_hosts_that_no_rule_names(spark):
+    # Hosts invented for the test. No listed word stands in the last one, and no other URL has its host.
+    wanted = [f"http://{w}{n}.example.com/en/{n}" for n in range(40) for w in ("garden", "letters", "museum")]
+    unwanted = [f"http://{w}{n}.example.com/en/{n}" for n in range(20) for w in ("casino-win", "poker-win", "slots-win")]
+    pages = spark.createDataFrame(list(enumerate([*wanted, *unwanted, "http://roulettes-win.example.com/en/1"])), "page_id long, url string")
+    rows = {r.page_id: r for r in url_filter.judged(pages).collect()}
+    assert all(r.rule is None for r in rows.values())
+    assert [rows[i].verdict for i in range(len(rows))] == ["allow"] * len(wanted) + ["block"] * (len(unwanted) + 1)
+    new = {(r.blocked, r._blocked): r["count"] for r in url_filter.verdicts_on_new_hosts(pages).collect()}
+    assert new == {(False, False): len(wanted), (True, True): len(unwanted), (False, True): 1}
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "prose"), ("a/b/y.txt", "text\n# Licensed under the Apache License, Version 2.0."),
