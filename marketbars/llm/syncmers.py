@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers of words.
 
-Every run of five words holds four pairs of neighbours. The run is chosen if the
-pair with the smallest hash is its first or its last. That depends on the run
-alone, not on what surrounds it, so a passage gives the same anchors in every
-document, in the same order. About half of all runs are chosen.
+A run of three words is chosen if the word with the smallest hash is its first or
+its last. That depends on the run alone, not on what surrounds it, so a passage
+gives the same anchors in every document, in the same order. About two thirds of
+all runs are chosen, and at least one of any two neighbouring runs of different
+words. A text without a chosen run has the hash of all its words as its anchor.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from marketbars.llm import tables
 from marketbars.llm.order import part_count, range_of, range_splits
 
-#: Pairs of neighbouring words in a run of five.
-PAIRS = 4
+#: Words in a run.
+RUN = 3
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,23 +29,21 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def anchors(text: str) -> Column:
     """Hashes of the chosen runs of words, in the order of the text.
 
-    A text of one to four words gives one hash; a null or blank one gives none.
+    A text with words gives at least one hash; a null or blank one gives none.
     """
 
-    def chosen(pairs: Column) -> Column:
+    def chosen(hashes: Column) -> Column:
         def run(first: Column, at: Column) -> Column:
-            inner = [F.get(pairs, at + i) for i in range(1, PAIRS)]
-            return F.when(F.least(first, inner[-1]) <= F.least(*inner[:-1]), F.xxhash64(first, *inner[1:]))
+            middle, last = F.get(hashes, at + 1), F.get(hashes, at + 2)
+            return F.when(F.least(first, last) <= middle, F.xxhash64(first, middle, last))
 
-        return F.array_compact(F.transform(F.slice(pairs, F.lit(1), F.size(pairs) - PAIRS + 1), run))
+        firsts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - RUN + 1, F.lit(0)))
+        whole = F.array(F.xxhash64(hashes))
+        return _bound(F.array_compact(F.transform(firsts, run)), lambda found: F.when(F.size(found) == 0, whole).otherwise(found))
 
     def runs(words: Column) -> Column:
-        firsts, seconds = F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words))
-        pairs = F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
-        short = F.array(F.xxhash64(words))
-        return F.when(F.get(words, F.lit(0)) == "", F.array().cast("array<bigint>")).when(
-            F.size(words) <= PAIRS, short
-        ).otherwise(_bound(pairs, chosen))
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return F.when(F.get(words, F.lit(0)) == "", F.array().cast("array<bigint>")).otherwise(_bound(hashes, chosen))
 
     return _bound(F.split(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\r\f\x0b")), r"\s+"), runs)
 

@@ -149,6 +149,13 @@ def test_fingerprints(spark, docs, empty):
     assert syncmers.fingerprints(empty).count() == 0
 
 
+def test_unrelated_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"w{n}x{i}" for i in range(size)) for size in range(1, 9) for n in range(40 * size, 40 * size + 40)]
+    rows = syncmers.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.fingerprint for r in rows} - {""}) == len(texts)
+    assert {r.near_next for r in rows} == {0.0}
+
+
 def test_token_records_round_trip(spark, docs, empty, tmp_path):
     token_records.write_records(docs, str(tmp_path / "ids"), default_vocabulary(), end_id=2)
     rows = token_records.read_records(spark, str(tmp_path / "ids")).orderBy("start").collect()
