@@ -9,6 +9,7 @@ Each task packs the rows that it reads, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +26,10 @@ SCHEMA = (
 )
 
 
+#: Sequences that a task holds open at most.
+MOST_OPEN = 4096
+
+
 @dataclass
 class Piece:
     doc_id: int | None
@@ -75,12 +80,13 @@ class Packer:
         self.open.setdefault(level + n, []).append(held)
         return None
 
-    def rest(self) -> Iterator[list[Piece]]:
-        """Close all open sequences: the emptiest are cut to fill up the fullest."""
-        left = [held for level in sorted(self.open, reverse=True) for held in self.open[level]]
+    def rest(self, keep: int = 0) -> Iterator[list[Piece]]:
+        """Close open sequences down to ``keep``: the emptiest are cut to fill up the fullest."""
+        left = deque(held for level in sorted(self.open, reverse=True) for held in self.open[level])
+        self.levels[:], self.open = 0, {}
         spare: list[Piece] = []
-        while left:
-            held = left.pop(0)
+        while len(left) > keep:
+            held = left.popleft()
             room = self.size - sum(map(len, held))
             while room and (spare or left):
                 if not spare:
@@ -92,17 +98,22 @@ class Packer:
                 held.append(piece)
                 room -= len(piece)
             yield held
-        if spare:
+        for held in [spare, *left] if keep else ():
+            if level := sum(map(len, held)):
+                self.levels[level] += 1
+                self.open.setdefault(level, []).append(held)
+        if spare and not keep:
             yield spare
 
 
-def packed(docs: DataFrame, vocabulary: str, end_id: int, size: int = 2048) -> DataFrame:
+def packed(docs: DataFrame, vocabulary: str, end_id: int, size: int = 2048, most_open: int = MOST_OPEN) -> DataFrame:
     """Pack ``docs`` (doc_id, text); a row for each piece, with its token ids.
 
     A document is its ids and ``end_id``; a null or blank text is ``end_id``
     alone. What exceeds ``size`` is cut into full sequences and a rest. At the
     end of a task the open sequences are filled up from each other by cutting
-    pieces, so that at most one sequence of a task needs padding. Rows that
+    pieces, so that at most one sequence of a task needs padding. The same
+    brings them down to half of ``most_open`` when there are more. Rows that
     repeat a doc_id, or have none, are packed like any others. Other columns
     are ignored.
 
@@ -140,6 +151,9 @@ def packed(docs: DataFrame, vocabulary: str, end_id: int, size: int = 2048) -> D
                     for at in range(0, whole, size):
                         if held := packer.place(Piece(doc_id, at, ids[4 * at : 4 * (at + size)], whole)):
                             close(held)
+                    if packer.levels.sum() > most_open:
+                        for held in packer.rest(most_open // 2):
+                            close(held)
                 if done:
                     yield flush()
         for held in packer.rest():

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from marketbars.llm import tables
 from marketbars.llm.components import components
 
+#: Vectors of each length that the components are fitted on.
+SAMPLE = 20_000
 #: Vectors in a tile, and rows compared at a time within a pair of tiles.
 TILE, STRIPE = 8192, 1024
 #: Principal components after which a pair may be given up.
@@ -32,21 +34,20 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
-    """All principal axes of the unit vectors, by falling variance, from all rows."""
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Principal axes by falling variance, for each ``width`` of the unit vectors.
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            x = unit_rows(batch.column(0))
-            total += x.T @ x
-        yield pa.RecordBatch.from_pydict({"row": pa.array(range(width), pa.int32()), "sums": list(total)})
+    A row of numbers for each width comes to the driver. Any axes give right
+    results, so a sample is enough to fit them.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        x = unit_rows(table.column("embedding").combine_chunks())
+        axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+        return pa.Table.from_pydict({"width": pa.array([x.shape[1]], pa.int32()), "axes": [axes.tobytes()]})
 
-    total = np.zeros((width, width))
-    sums = vectors.select("embedding").mapInArrow(products, "row int, sums array<double>").select("row", F.posexplode("sums"))
-    for row in sums.groupBy("row", "pos").agg(F.sum("col").alias("x")).collect():  # width squared numbers
-        total[row.row, row.pos] = row.x
-    return np.linalg.eigh(total)[1][:, ::-1]
+    fitted = vectors.groupBy("width").applyInArrow(fit, "width int, axes binary").collect()
+    return {row.width: np.frombuffer(row.axes).reshape(row.width, -1) for row in fitted}
 
 
 def close_pairs(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,30 +96,27 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     Columns: ``vec_id``; ``n_links``, other rows linked directly; ``component_id``,
     the smallest vec_id that links lead to, its own included; ``kept``, whether
     that is the row's own. Vectors that are null, zero, or hold a null or a
-    number that is not finite link with nothing, as do those of another length
-    than most. Rows that repeat a vec_id share one component and the sum of
+    number that is not finite link with nothing, and vectors of different
+    lengths have no cosine. Rows that repeat a vec_id share one component and the sum of
     their links; rows without a vec_id are left alone. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     sound = F.expr("vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x <> 0)")
-    whole = rows.where(sound)
-    sizes = whole.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if sizes is None:
-        return alone.withColumn("kept", F.lit(True))
-    whole = whole.where(F.size("embedding") == sizes.width)
-    axes = principal_axes(whole, sizes.width)
-    tiles = -(-sizes["count"] // TILE)
+    whole = rows.where(sound).withColumn("width", F.size("embedding"))
+    # One row for each length, and a model gives all its vectors the same.
+    sizes = whole.groupBy("width").agg(F.count("*").alias("n"))
+    sized = whole.join(F.broadcast(sizes), "width")
+    # Shorter tables are one tile, which needs no axes of its own.
+    axes = principal_axes(sized.where((F.col("n") > TILE) & (F.rand(1) * F.col("n") < SAMPLE)))
 
     # Each vector goes to every pair of tiles that its own is part of.
-    tile = F.pmod(F.xxhash64("vec_id"), F.lit(tiles))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long")))
-    dealt = whole.withColumn("tile", tile).withColumn("other", other).select(
-        F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "tile", "vec_id", "embedding"
-    )
+    tiles = F.ceil(F.col("n") / TILE)
+    dealt = sized.withColumn("tile", F.pmod(F.xxhash64("vec_id"), tiles)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
+    ).select("width", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "tile", "vec_id", "embedding")
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = key[0].as_py(), key[1].as_py()
+        width, one, two = (k.as_py() for k in key)
         parts = list(batches)
         ids = np.concatenate([b.column("vec_id").to_numpy() for b in parts])
         side = np.concatenate([b.column("tile").to_numpy() for b in parts])
@@ -128,7 +126,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         cut = int((side == one).sum())
         left, right, shift = (x, x, 0) if one == two else (x[:cut], x[cut:], cut)
         links, root = np.zeros(len(x), np.int64), np.arange(len(x))
-        for i, j in close_pairs(left, right, axes, least):
+        for i, j in close_pairs(left, right, axes.get(width, np.eye(width)), least):
             if one == two:
                 i, j = i[i < j], j[i < j]
             j = j + shift
@@ -139,7 +137,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"vec_id": ids[tied], "links": links[tied], "root": ids[root[tied]]})
 
     found = tables.stored(
-        dealt.groupBy("one", "two").applyInArrow(compare, "vec_id long, links long, root long"), "vector-links"
+        dealt.groupBy("width", "one", "two").applyInArrow(compare, "vec_id long, links long, root long"), "vector-links"
     )
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n"))
     tied = components(found.select(F.col("root").alias("a"), F.col("vec_id").alias("b")))

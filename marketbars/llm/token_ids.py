@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from functools import cache
 
 #: Characters that split words in Python but not in the tokenizer.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f"
+#: A word of letters that the tokenizer neither takes apart nor joins with the mark behind them.
+_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+#: Longer words are rare, or whole paragraphs in scripts without spaces, and are not kept.
+LONGEST = 64
 
 
 def default_vocabulary() -> str:
@@ -22,7 +27,7 @@ class WordIds(dict):
     For tokenizers that lower-case, that keep letters apart from marks, and that
     drop white space and never join text across it. A text's ids are then those
     of its words in turn, and a word's are those of its letters and its mark.
-    ``limit`` bounds the words kept.
+    ``limit`` bounds the words kept, and ``LONGEST`` their length.
     """
 
     def __init__(self, path: str, limit: int = 700_000):
@@ -35,8 +40,10 @@ class WordIds(dict):
         self.limit = limit
 
     def __missing__(self, word: str) -> bytes:
-        letters, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-        if letters.isalpha():
+        if len(word) > LONGEST:
+            return self.whole(word)
+        if found := _MARKED.fullmatch(word):
+            letters, mark = found.groups()
             plain = letters.lower() if letters.isascii() else letters
             if plain != word:
                 return self[plain] + (self[mark] if mark else b"")

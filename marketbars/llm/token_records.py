@@ -34,8 +34,8 @@ from marketbars.session import work_dir
 
 HEAD, FOOT = struct.Struct("<QI"), struct.Struct("<Ic")
 ITEM = struct.Struct("<q?")
-#: Documents in one file at most, so that a reader can hold a file.
-FILE_ROWS = 20_000
+#: Bytes of a file at most, so that a reader can hold it, and of the rows that a file is written in.
+FILE_BYTES, ROW_BYTES = 512 << 20, 1 << 20
 
 
 def masked(data: bytes) -> int:
@@ -79,38 +79,49 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, wi
     repeat a doc_id are all written, ordered by text. Other columns are ignored.
     """
     kind = {2: "<u2", 4: "<u4"}[width]
+    # Spark closes files by rows. Rows of like size, of many records or a very long one, make it close them by bytes.
+    longest = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
+    row_bytes = max(ROW_BYTES, width * longest)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(vocabulary)
+        held, size = [], 0
         for batch in batches:
             for start, stop in tables.pieces(batch.column("text")):
                 texts = batch.column("text")[start:stop].to_pylist()
-                out = []
                 for doc_id, text in zip(batch.column("doc_id")[start:stop].to_pylist(), texts):
                     ids = np.append(np.frombuffer(words.encode(text), "<u4"), end_id)
                     if ids.max() >= 1 << 8 * width:
                         raise ValueError(f"an id of {ids.max()} needs more than {width} bytes")
-                    out.append(frame(payload_of(doc_id, ids.astype(kind).tobytes())))
-                # Without the line feed, which the text writer adds.
-                yield pa.RecordBatch.from_pydict({"frame": pa.array([x[:-1] for x in out], pa.binary())})
+                    held.append(frame(payload_of(doc_id, ids.astype(kind).tobytes())))
+                    size += len(held[-1])
+                    if size >= row_bytes:
+                        yield row(held)
+                        held, size = [], 0
+        if held:
+            yield row(held)
+
+    def row(frames: list[bytes]) -> pa.RecordBatch:
+        # Without the last line feed, which the text writer adds.
+        return pa.RecordBatch.from_pydict({"frames": pa.array([b"".join(frames)[:-1]], pa.binary())})
 
     ordered = in_order(docs.select(F.col("doc_id").cast("long"), "text"))
     (
-        ordered.mapInArrow(encode, "frame binary").select(F.col("frame").cast("string"))
-        .write.option("maxRecordsPerFile", FILE_ROWS).text(folder)
+        ordered.mapInArrow(encode, "frames binary").select(F.col("frames").cast("string"))
+        .write.option("maxRecordsPerFile", max(1, FILE_BYTES // (2 * row_bytes))).text(folder)
     )
 
 
-def read_records(spark: SparkSession, folder: str, width: int = 2) -> DataFrame:
-    """Read the files of :func:`write_records` back and check every record.
+def index_records(spark: SparkSession, folder: str, index: str, width: int = 2) -> DataFrame:
+    """Read the files of :func:`write_records` back, check every record, and write their index.
 
-    Returns the index with checksums: ``doc_id``; ``start``, the ids of all
+    The index goes to the folder ``index`` as Parquet and is returned: ``doc_id``; ``start``, the ids of all
     records before; ``n_tokens``; ``ids_crc32`` of the ids as little-endian
     unsigned 32-bit integers; ``file``; and ``position``, the frame's first byte.
     """
     kind = {2: "<u2", 4: "<u4"}[width]
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 rows, before = [], 0
@@ -127,19 +138,22 @@ def read_records(spark: SparkSession, folder: str, width: int = 2) -> DataFrame:
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long, file string, position long"
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    local = tables.stored(files.select("path", "content").mapInArrow(index, schema), "record-index")
-    # One row for each file: their names are in the order of their records.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    local = tables.stored(files.select("path", "content").mapInArrow(scan, schema), "record-index")
+    # One row for each file. The numbers of its task and of the file within the task give their order.
+    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$")]
+    before = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
     totals = local.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")
     )
-    return local.join(totals, "file").select(
+    found = local.join(totals, "file").select(
         "doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids_crc32", "file", "position"
     )
+    found.write.parquet(index)
+    return spark.read.schema(schema).parquet(index)
 
 
 def recorded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all ``documents`` as records, and return their index as read back."""
-    folder = os.path.join(work_dir(spark, "llm", "records"), "ids")
-    write_records(tables.read(spark, tables_dir, "documents"), folder, default_vocabulary(), end_id=2)
-    return read_records(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "position")
+    folder = work_dir(spark, "llm", "records")
+    write_records(tables.read(spark, tables_dir, "documents"), os.path.join(folder, "ids"), default_vocabulary(), end_id=2)
+    return index_records(spark, os.path.join(folder, "ids"), os.path.join(folder, "index"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -158,15 +159,32 @@ def test_unrelated_short_texts_have_fingerprints_of_their_own(spark):
 
 def test_token_records_round_trip(spark, docs, empty, tmp_path):
     token_records.write_records(docs, str(tmp_path / "ids"), default_vocabulary(), end_id=2)
-    rows = token_records.read_records(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    rows = token_records.index_records(spark, str(tmp_path / "ids"), str(tmp_path / "index")).orderBy("start").collect()
     words = word_ids(default_vocabulary())
     ordered = sorted(((i is not None, i or 0), t is not None, t or "") for i, t, _ in ROWS)
-    assert [r.n_tokens for r in rows] == [len(words.whole(t)) // 4 + 1 for _, _, t in ordered]
+    whole = [words.whole(t) + np.array([2], "<u4").tobytes() for _, _, t in ordered]
+    assert [(r.n_tokens, r.ids_crc32) for r in rows] == [(len(ids) // 4, zlib.crc32(ids)) for ids in whole]
     assert [r.start for r in rows] == list(np.cumsum([0] + [r.n_tokens for r in rows])[:-1])
     with pytest.raises(ValueError, match="damaged"):
         list(token_records.frames(memoryview(token_records.frame(b"data").replace(b"data", b"dath"))))
     token_records.write_records(empty, str(tmp_path / "none"), default_vocabulary(), end_id=2)
-    assert token_records.read_records(spark, str(tmp_path / "none")).count() == 0
+    assert token_records.index_records(spark, str(tmp_path / "none"), str(tmp_path / "no-index")).count() == 0
+
+
+def test_record_files_are_closed_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_records, "FILE_BYTES", 1 << 21)
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 100000) as text").coalesce(1)
+    token_records.write_records(docs, str(tmp_path / "ids"), default_vocabulary(), end_id=2)
+    files = [f.stat().st_size for f in (tmp_path / "ids").glob("part-*")]
+    assert len(files) > 8 and max(files) < 1 << 21
+    rows = token_records.index_records(spark, str(tmp_path / "ids"), str(tmp_path / "index")).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == list(range(40))
+
+
+def test_every_letter_before_a_mark_is_encoded_as_in_the_whole_text():
+    words = word_ids(default_vocabulary())
+    wrong = [c for c in map(chr, range(33, 0x20000)) if c.isalpha() and any(words.encode(t) != words.whole(t) for t in (f"a{c},", f"{c}b. {c}."))]
+    assert not wrong
 
 
 def test_words_give_the_ids_of_the_whole_text():
@@ -178,7 +196,18 @@ def test_words_give_the_ids_of_the_whole_text():
 def test_packing_places_every_token_once(docs, empty):
     pieces = packing.packed(docs, default_vocabulary(), end_id=1, size=64).collect()
     words = word_ids(default_vocabulary())
-    assert sum(p.length for p in pieces) == sum(len(words.whole(t or "")) // 4 + 1 for _, t, _ in ROWS)
+    found: dict[tuple, dict] = {}
+    for p in pieces:
+        assert (p.length, p.ids_crc32) == (len(p.ids) // 4, zlib.crc32(p.ids))
+        found.setdefault((p.doc_id, p.doc_tokens), {}).setdefault(p.start, []).append(bytes(p.ids))
+    for doc_id, text, _ in ROWS:
+        ids = words.whole(text or "") + np.array([1], "<u4").tobytes()
+        parts, start = found[doc_id, len(ids) // 4], 0
+        while 4 * start < len(ids):
+            part = parts[start].pop()
+            assert ids[4 * start :].startswith(part) and part
+            start += len(part) // 4
+    assert not any(left for parts in found.values() for left in parts.values())
     by_sequence: dict[int, list] = {}
     for p in pieces:
         by_sequence.setdefault(p.sequence_id, []).append((p.offset, p.length))
@@ -188,6 +217,17 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.packed(empty, default_vocabulary(), end_id=1).count() == 0
 
 
+def test_packing_bounds_open_sequences(spark):
+    texts = [(i, " ".join(["word"] * (34 + i % 20))) for i in range(900)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    pieces = packing.packed(docs, default_vocabulary(), end_id=1, size=64, most_open=20).collect()
+    assert sum(p.length for p in pieces) == sum(len(t.split()) + 1 for _, t in texts)
+    filled = Counter()
+    for p in pieces:
+        filled[p.sequence_id] += p.length
+    assert sum(n < 64 for n in filled.values()) <= 1 and max(filled.values()) == 64
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://a.example.net/en/1", "http://NET/x", "https://example.com/de/?q=1", "http://b.org/fr/", "b.org/fr/", None, "", "x://internet/"]
     rows = {r.page_id: r for r in url_filter.judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
@@ -222,12 +262,14 @@ def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 48))
     x = centres[rng.integers(12, size=150)] + rng.normal(size=(150, 48)) * rng.choice([0.1, 0.3], size=(150, 1))
+    twins = [(910, [1.0, 2.0]), (911, [2.0, 4.0]), (912, [2.0, -1.0]), (913, [5.0])]
     odd = [(900, None), (901, [0.0] * 48), (902, [float("nan")] * 48), (903, [None] * 48), (904, []), (None, [1.0] * 48)]
-    table = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<double>")
+    table = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(x)] + odd + twins, "vec_id long, embedding array<double>")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     np.fill_diagonal(near, False)
     roots = smallest_ids(list(range(150)), lambda i, j: near[i, j])
     expected = {(i, int(near[i].sum()), roots[i], roots[i] == i) for i in range(150)} | {(i, 0, i, True) for i, _ in odd}
+    expected |= {(910, 1, 910, True), (911, 1, 910, False), (912, 0, 912, True), (913, 0, 913, True)}
     assert near.any() and set(map(tuple, similar_vectors.similar_vectors(table).collect())) == expected
     assert similar_vectors.similar_vectors(table.where("false")).count() == 0
