@@ -8,221 +8,29 @@ before it. Firing disarms, so a later strict rise re-arms. Each firing reports
 the arming row's time, the deadline and the latest row at or before the
 deadline. For ``direction="down"`` rises and falls swap roles.
 
-This is a sequential state machine, yet a series must not land in one task.
-The plan splits each series into UTC days (at most 1,440 minute bars each):
-
-1. For every (series, day), in parallel, the day's *transfer*: the state it
-   hands on for each state it may receive. A received armed deadline is less
-   than one interval past the day's start, so only its position among the
-   day's first rows matters and a handful of classes cover every case.
-2. For every series, over the day summaries only (one row per day), the
-   state each day actually receives, by composing the transfers in order.
-3. For every (series, day), in parallel, a replay of the day from its known
-   state, with the next day's first ``interval`` of rows as lookahead, which
-   emits the firings of the deadlines armed that day.
-
-Steps 1 and 3 run the small state machine in pandas, a series-month per call
-and day by day within it; step 2 touches one row per series and day.
+The plan has no step that walks a series row by row. Falls cut a series into
+*runs*. Nothing disarms within a run, so a rise can only fire if no fall comes
+within the interval behind it; few can, and a window over one UTC day tells which.
+Only those go on, grouped by run. There the first rise arms, and then each first
+rise after the deadline before: every warning of a run follows from its list of
+rises by one fold.
+
+A deadline may lie in the next day, and a run may span several. So each day also
+reports, to the run it belongs to: its first rows, the fall that ends a run from
+an earlier day, and its last row.
 """
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketbars.operators.bars import CLEAN_BARS_SQL, day_column
+from marketbars.operators.bars import CLEAN_BARS_SQL, DAY
 from marketbars.operators.sequence import series_context
 from marketbars.schema import SERIES
 
-NONE = -1  # no deadline armed
-SAME = -2  # the received deadline is still armed at the end of the day
-DAY_US = 86_400_000_000
-
-
-def _step_classes(ts: np.ndarray, day_start: int, interval: int) -> list[int]:
-    """Representative received deadlines, one per class of behaviour.
-
-    Only the deadline's position among the day's rows before
-    ``day_start + interval`` matters: before the first row, equal to a row,
-    or strictly between two rows.
-    """
-    early = ts[ts < day_start + interval]
-    reps = [int(early[0]) - 1] if len(early) else [day_start + interval - 1]
-    for t in early:
-        reps += [int(t), int(t) + 1]
-    return reps
-
-
-def run_day(ts, moves, armed_in: int, interval: int, day_start: int,
-            lookahead_ts=(), lookahead_moves=(), series_last: int | None = None):
-    """Replay one day from ``armed_in`` (``NONE`` or an arming time).
-
-    Returns the armed state at the end of the day and, when ``series_last``
-    is given, the firings ``(armed, deadline, last)`` of deadlines armed this
-    day. Deadlines still pending at the day's end are settled from the
-    lookahead rows (the next day's first rows) and the series' last time.
-    """
-    armed = armed_in
-    fired: list[tuple[int, int, int]] = []
-    last_seen = None
-    for t, m in zip(ts, moves):
-        t = int(t)
-        if armed != NONE:
-            deadline = armed + interval
-            if deadline < t or (deadline == t and m != -1):
-                if armed >= day_start:
-                    fired.append((armed, deadline, t if deadline == t else last_seen))
-                armed = NONE
-                if deadline == t:
-                    last_seen = t
-                    continue
-        if m == -1:
-            armed = NONE
-        elif m == 1 and armed == NONE:
-            armed = t
-        last_seen = t
-    if series_last is not None and armed != NONE and armed >= day_start:
-        deadline = armed + interval
-        settled = False
-        for t, m in zip(lookahead_ts, lookahead_moves):
-            t = int(t)
-            if deadline < t or (deadline == t and m != -1):
-                fired.append((armed, deadline, t if deadline == t else last_seen))
-                settled = True
-                break
-            if m == -1:
-                settled = True
-                break
-            last_seen = t
-        if not settled and series_last >= deadline:
-            fired.append((armed, deadline, last_seen))
-    return armed, fired
-
-
-def _trajectory(ts, moves, interval: int) -> list[int]:
-    """Armed state after each row, starting unarmed (``NONE``)."""
-    armed = NONE
-    states = []
-    for t, m in zip(ts, moves):
-        t = int(t)
-        if armed != NONE:
-            deadline = armed + interval
-            if deadline < t or (deadline == t and m != -1):
-                armed = NONE
-                if deadline == t:
-                    states.append(armed)
-                    continue
-        if m == -1:
-            armed = NONE
-        elif m == 1 and armed == NONE:
-            armed = t
-        states.append(armed)
-    return states
-
-
-def _end_state(ts, moves, armed_in: int, interval: int, baseline: list[int]) -> int:
-    """State at the end of the day from ``armed_in``. Once it meets the
-    unarmed start's trajectory, the rest of the day is the same, so the
-    replay stops there (usually within the first rows)."""
-    armed = armed_in
-    for i, (t, m) in enumerate(zip(ts, moves)):
-        t = int(t)
-        skip = False
-        if armed != NONE:
-            deadline = armed + interval
-            if deadline < t or (deadline == t and m != -1):
-                armed = NONE
-                skip = deadline == t
-        if not skip:
-            if m == -1:
-                armed = NONE
-            elif m == 1 and armed == NONE:
-                armed = t
-        if armed == baseline[i]:
-            return baseline[-1]
-    return armed
-
-
-def _transfer_month(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
-    return pd.concat([_transfer(day, keys, interval) for _, day in pdf.groupby("day", sort=True)], ignore_index=True)
-
-
-def _fire_month(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
-    parts = [_fire(day, keys, interval) for _, day in pdf.groupby("day", sort=True)]
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=keys + ["armed_us", "fired_us", "last_us"])
-
-
-def _transfer(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("t")
-    ts = pdf["t"].to_numpy(dtype=np.int64)
-    moves = pdf["move"].to_numpy(dtype=np.int64)
-    day_start = int(pdf["day"].iloc[0])
-    baseline = _trajectory(ts, moves, interval)
-    out_none = baseline[-1]
-    reps = _step_classes(ts, day_start, interval)
-    outs = []
-    for deadline in reps:
-        armed_in = deadline - interval
-        out = _end_state(ts, moves, armed_in, interval, baseline)
-        outs.append(SAME if out == armed_in else out)
-    row = {k: pdf[k].iloc[0] for k in keys}
-    row.update(day=day_start, last_t=int(ts[-1]), reps=[reps], outs=[outs], out_none=out_none)
-    return pd.DataFrame(row)
-
-
-def _class_of(reps: list[int], deadline: int) -> int:
-    """Index of the class of ``reps`` (see :func:`_step_classes`) holding ``deadline``."""
-    early = reps[1::2]
-    j = bisect.bisect_right(early, deadline)
-    if j == 0:
-        return 0
-    return 2 * j - 1 if early[j - 1] == deadline else 2 * j
-
-
-def _resolve(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    state = NONE
-    received = []
-    for reps, outs, out_none in zip(pdf["reps"], pdf["outs"], pdf["out_none"]):
-        received.append(state)
-        if state == NONE:
-            state = int(out_none)
-        else:
-            out = int(list(outs)[_class_of(list(reps), state + interval)])
-            state = state if out == SAME else out
-    res = pdf[keys + ["day"]].copy()
-    res["armed_in"] = received
-    res["series_last"] = int(pdf["last_t"].max())
-    return res
-
-
-def _fire(pdf: pd.DataFrame, keys: list[str], interval: int) -> pd.DataFrame:
-    own = pdf[~pdf["lookahead"]].sort_values("t")
-    ahead = pdf[pdf["lookahead"]].sort_values("t")
-    cols = keys + ["armed_us", "fired_us", "last_us"]
-    if own.empty:
-        return pd.DataFrame(columns=cols)
-    _, fired = run_day(
-        own["t"].to_numpy(dtype=np.int64),
-        own["move"].to_numpy(dtype=np.int64),
-        int(own["armed_in"].iloc[0]),
-        interval,
-        int(own["day"].iloc[0]),
-        ahead["t"].to_numpy(dtype=np.int64),
-        ahead["move"].to_numpy(dtype=np.int64),
-        int(own["series_last"].iloc[0]),
-    )
-    out = pd.DataFrame(fired, columns=["armed_us", "fired_us", "last_us"])
-    for k in keys:
-        out[k] = own[k].iloc[0]
-    return out[cols]
-
 
 def sustained_trend_alerts(
     bars: DataFrame,
@@ -239,77 +47,60 @@ def sustained_trend_alerts(
     keys = list(keys)
     if direction not in ("up", "down"):
         raise ValueError("direction must be 'up' or 'down'")
-    interval = interval_minutes * 60_000_000
-    ctx = series_context(bars.select(*keys, *day_column(bars), "ts", "price"), keys, previous=["price"])
-    prev = F.col("prev.price")
+    interval = F.make_dt_interval(mins=F.lit(interval_minutes))
+    day = F.col(DAY) if DAY in bars.columns else F.date_trunc("day", "ts")
+    priced = bars.select(*keys, "ts", "price", day.alias(DAY), day.alias("_own_day"))
+    before = F.col("prev.price")
     if seed is not None:
-        prev = F.coalesce(prev, F.lit(float(seed)))
-    move = F.coalesce(F.signum(F.col("price") - prev).cast("int"), F.lit(0))
-    if direction == "down":
-        move = -move
-    rows = ctx.select(
+        before = F.coalesce(before, F.lit(float(seed)))
+    change = F.col("price") - before if direction == "up" else before - F.col("price")
+    moves = series_context(priced, keys, previous=["price"]).select(
+        *keys, "ts", F.coalesce(change > 0, F.lit(False)).alias("_rise"), F.coalesce(change < 0, F.lit(False)).alias("_fall"),
+        F.col("_own_day").alias(DAY), "_own_day",
+    )
+    rows = series_context(moves, keys, counts={"_run": F.col("_fall")})
+
+    in_day = Window.partitionBy(*keys, "_own_day")
+    until_deadline = f"""over (partition by {", ".join(f"`{k}`" for k in (*keys, "_own_day"))} order by ts
+        range between current row and interval '{interval_minutes}' minute following)"""
+    seen = rows.withColumns({
+        # The row's own fall counts as well, so a rise sees only those behind it.
+        "_falls": F.expr(f"count_if(_fall) {until_deadline}"),
+        "_last": F.expr(f"max(ts) {until_deadline}"),
+        "_fallen": F.count_if("_fall").over(in_day.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)),
+        "_day_last": F.max("ts").over(in_day),
+    })
+    deadline = F.col("ts") + interval
+    arm = F.struct("ts", "_last", (F.col("_day_last") >= deadline).alias("sure"))
+    reports = seen.select(
         *keys,
-        F.unix_micros("ts").alias("t"),
-        move.alias("move"),
-        (F.unix_micros(F.date_trunc("day", "ts"))).alias("day"),
+        (F.col("_run") - F.col("_fall").cast("int")).alias("_run"),  # a fall reports to the run that it ends
+        F.when(F.col("_rise") & (F.col("_falls") == 0), arm).alias("arm"),
+        F.when(F.col("_fall") & (F.col("_fallen") == 1), F.col("ts")).alias("end"),
+        F.when(~F.col("_fall") & (F.col("ts") == F.col("_day_last")), F.col("ts")).alias("last"),
+        F.when(~F.col("_fall") & (F.col("ts") <= F.col("_own_day") + interval), F.col("ts")).alias("early"),
+    ).where("arm is not null or end is not null or last is not null or early is not null")
+    runs = reports.groupBy(*keys, "_run").agg(
+        F.sort_array(F.collect_list("arm")).alias("arms"), F.min("end").alias("end"), F.max("last").alias("last"),
+        F.collect_list("early").alias("early"),
     )
 
-    key_fields = [bars.schema[k] for k in keys]
-    summary_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("day", T.LongType()),
-            T.StructField("last_t", T.LongType()),
-            T.StructField("reps", T.ArrayType(T.LongType())),
-            T.StructField("outs", T.ArrayType(T.LongType())),
-            T.StructField("out_none", T.LongType()),
-        ]
-    )
-    # A pandas call handles one series-month (at most 44,640 minute bars),
-    # day by day, to keep the number of calls low on long series.
-    month = F.date_trunc("month", F.timestamp_micros("day")).alias("_month")
-    summaries = rows.groupBy(*keys, month).applyInPandas(
-        lambda pdf: _transfer_month(pdf, keys, interval), summary_schema
-    )
-    resolved_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("day", T.LongType()),
-            T.StructField("armed_in", T.LongType()),
-            T.StructField("series_last", T.LongType()),
-        ]
-    )
-    received = summaries.groupBy(*keys).applyInPandas(
-        lambda pdf: _resolve(pdf, keys, interval), resolved_schema
-    )
+    def fires(a: Column) -> Column:
+        """A later row is known, and no fall up to the deadline."""
+        due = a["ts"] + interval
+        return a["sure"] | F.coalesce(F.col("end") > due, F.col("last") >= due, F.lit(False))
 
-    # Each row of a day's first interval is also sent, as lookahead, to the
-    # previous calendar day, which may hold a deadline that falls in it.
-    head = rows.filter(F.col("t") < F.col("day") + F.lit(interval)).select(
-        *keys, "t", "move", (F.col("day") - F.lit(DAY_US)).alias("day"), F.lit(True).alias("lookahead")
-    )
-    own = rows.withColumn("lookahead", F.lit(False))
-    work = (
-        own.unionByName(head)
-        .join(received, on=[*keys, "day"], how="left")
-        .withColumn("armed_in", F.coalesce("armed_in", F.lit(NONE).cast("long")))
-    )
-    fired_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("armed_us", T.LongType()),
-            T.StructField("fired_us", T.LongType()),
-            T.StructField("last_us", T.LongType()),
-        ]
-    )
-    fired = work.groupBy(*keys, month).applyInPandas(
-        lambda pdf: _fire_month(pdf, keys, interval), fired_schema
-    )
+    def armed(found: Column, a: Column) -> Column:
+        free = (F.size(found) == 0) | (a["ts"] > F.element_at(found, -1)["ts"] + interval)
+        return F.when(free, F.concat(found, F.array(a))).otherwise(found)
+
+    arms = F.filter("arms", fires)
+    none = F.slice("arms", 1, 0)
+    fired = runs.where(F.size("arms") > 0).select(*keys, "early", F.explode(F.aggregate(arms, none, armed)).alias("a"))
+    due = F.col("a.ts") + interval
     return fired.select(
-        *keys,
-        F.timestamp_micros("armed_us").alias("armed_ts"),
-        F.timestamp_micros("fired_us").alias("fired_ts"),
-        F.timestamp_micros("last_us").alias("last_ts"),
+        *keys, F.col("a.ts").alias("armed_ts"), due.alias("fired_ts"),
+        F.greatest("a._last", F.array_max(F.filter("early", lambda t: t <= due))).alias("last_ts"),
     )
 
 
