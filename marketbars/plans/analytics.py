@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import alerts, insights, outcomes, profiles, quality, rollups, trends
+from marketbars.operators import alerts, insights, outcomes, patterns, profiles, quality, rollups, trends, venues
 from marketbars.operators.bars import PRICE, PRICE_VOLUME, TRADE, current_bars
 from marketbars.plans.common import bars_of, output_dir, prepare
 from marketbars.sinks.files import write_parquet
@@ -203,6 +203,28 @@ def trend_alert_outcomes(spark: SparkSession, tables_dir: str, minutes: int = 10
     return outcomes.trend_alert_outcomes(bars, rises, falls, minutes)
 
 
+# --- patterns ----------------------------------------------------------------
+
+def weekday_price_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How price moves over the week once the year's trend is taken out."""
+    return patterns.weekday_price_pattern(bars_of(spark, tables_dir, PRICE))
+
+
+def daily_pattern_breaks(spark: SparkSession, tables_dir: str, most: int = 4) -> DataFrame:
+    """The months in which a series' daily volume pattern changed."""
+    return patterns.daily_pattern_breaks(bars_of(spark, tables_dir, ["price", "volume"]), most)
+
+
+def profile_credibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar profiles with intervals around their means."""
+    return patterns.profile_credibility(bars_of(spark, tables_dir, ["price", "volume"]))
+
+
+def venue_price_deviation(spark: SparkSession, tables_dir: str, tolerance_minutes: int = 5) -> DataFrame:
+    """How far each venue's prices stray from the symbol's other venues."""
+    return venues.venue_price_deviation(bars_of(spark, tables_dir, PRICE), tolerance_minutes)
+
+
 # --- quality -----------------------------------------------------------------
 
 def turnover_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
