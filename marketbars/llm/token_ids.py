@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from functools import cache
 
 #: Characters that split words in Python but not in the tokenizer.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f"
-#: A word of letters that the tokenizer neither takes apart nor joins with the mark behind them.
-_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+#: Letters up to this one are never joined with the mark behind them; of later ones some are.
+LAST_PLAIN = "ÿ"
 #: Longer words are rare, or whole paragraphs in scripts without spaces, and are not kept.
 LONGEST = 64
 
@@ -40,16 +39,19 @@ class WordIds(dict):
         self.limit = limit
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > LONGEST:
-            return self.whole(word)
-        if found := _MARKED.fullmatch(word):
-            letters, mark = found.groups()
-            plain = letters.lower() if letters.isascii() else letters
+        letters, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
+        if letters.isalpha():
+            if letters.isascii():
+                plain = letters.lower()
+            else:
+                plain = letters if max(letters) <= LAST_PLAIN else word
             if plain != word:
                 return self[plain] + (self[mark] if mark else b"")
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids = self.whole(word)
+        ids = self.whole(word)
+        if len(word) <= LONGEST:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
