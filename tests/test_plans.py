@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from bar_tables import data_dir
@@ -59,10 +61,9 @@ def test_scan_reads_only_needed_columns(spark, job, absent):
         assert f"{column}:" not in read, read
 
 
-def test_sustained_trend_python_is_bounded_to_grouped_steps(spark):
+def test_sustained_trends_run_without_python(spark):
     plan = _plan(analytics.sustained_rise_alerts(spark, data_dir("sf0.01")))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("FlatMapGroupsInPandas") == 3
+    assert not re.search("Python|Pandas|Arrow", plan), plan
 
 
 @pytest.mark.parametrize("grain", ["hour", "day"])

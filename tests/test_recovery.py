@@ -13,6 +13,7 @@ from marketbars.operators.quality import late_rows
 from marketbars.operators.rollups import hourly_prices
 from marketbars.operators.bars import clean_bars
 from marketbars.plans.incremental import read_rollup, refresh_hourly_rollup
+from marketbars.sources.feed import valid_records
 from marketbars.streaming import feed
 
 BAR = (
@@ -30,7 +31,7 @@ def test_feed_job_finds_records_with_default_options(spark, sf001, tmp_path):
     source.write.parquet(str(tmp_path / "records"))
     feed.main(["clean-csv", "--records", str(tmp_path / "records"), "--out", str(tmp_path / "out"),
                "--checkpoint", str(tmp_path / "checkpoint"), "--master", "local[8]"])
-    assert feed.read_clean_csv(spark, str(tmp_path / "out" / "csv")).count() == feed.valid_records(source).count() > 0
+    assert feed.read_clean_csv(spark, str(tmp_path / "out" / "csv")).count() == valid_records(source).count() > 0
 
 
 def test_a_day_that_loses_its_only_bar_leaves_the_rollup(spark, tmp_path):
