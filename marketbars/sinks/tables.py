@@ -38,13 +38,13 @@ def merge_frames(
     ``stamp``. Nothing is deleted.
     """
     key = list(key)
-    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in value_cols], F.col(stamp_col).alias("_t_stamp"))
+    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in value_cols], F.col(stamp_col).alias("_t_stamp"), F.lit(True).alias("_t"))
     u = updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in value_cols], F.lit(True).alias("_u"))
     j = t.join(u, on=key, how="full_outer")
     changed = F.lit(False)
     for c in value_cols:
         changed = changed | ~F.col(f"_t_{c}").eqNullSafe(F.col(f"_u_{c}"))
-    take_update = F.col("_u").isNotNull() & (F.col("_t_stamp").isNull() | changed)
+    take_update = F.col("_u").isNotNull() & (F.col("_t").isNull() | changed)
     return j.select(
         *key,
         *[F.when(take_update, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in value_cols],

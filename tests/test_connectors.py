@@ -7,6 +7,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from bar_tables import data_dir, duck_for
@@ -269,3 +270,12 @@ def test_compacted_store_reads_the_same(spark, sf001, tmp_path):
     before = read_store(spark, folder, ["hash", "field"]).collect()
     after = read_store(spark, into, ["hash", "field"]).collect()
     assert_same_rows(after, before, exact=True)
+
+
+def test_an_unchanged_row_without_a_stamp_stays_without_one(spark):
+    from marketbars.sinks.tables import merge_frames
+
+    stored = spark.createDataFrame([("a", 1.0, None), ("b", 2.0, None)], "k string, v double, at string")
+    updates = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], "k string, v double")
+    merged = merge_frames(stored, updates, ["k"], ["v"], "at", F.lit("now"))
+    assert sorted(map(tuple, merged.collect())) == [("a", 1.0, None), ("b", 3.0, "now"), ("c", None, "now")]
