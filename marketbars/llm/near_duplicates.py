@@ -4,7 +4,10 @@ Two documents link when the Jaccard similarity of their sets of five-word
 shingles reaches a threshold. Shingles have one order for the whole corpus,
 common ones last. Linked sets must then share a shingle among the first fifth or
 so of each, the prefix, so only sets that meet there are compared. Sets of the
-same size with the same prefix form one group and are looked up as one.
+same size with the same prefix form one group and are looked up as one. Of two
+linked sets, the smaller even has a shared shingle in its first ninth or so, its
+lead. So pages that share most of their text, but too little to link, never meet:
+what they share comes behind the lead of each.
 
 A large family of near copies would still meet pairwise. So each group is first
 compared with one hub of each list that it is in: the one with the fewest rare
@@ -188,11 +191,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     )
     groups = sets.groupBy("group").agg(F.min("key").alias("head"))
 
-    # ``behind`` counts the shingles of the prefix that come after this one.
+    # ``rest`` counts the shingles of the whole set from this one on.
     entries = (
         digests.where("size > 0").groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
-        .select("group", "size", F.size("prefix").alias("taken"), F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "group", "size", (F.col("taken") - F.col("place") - 1).alias("behind"))
+        .select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
+        .select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"))
     )
     lists = tables.stored(entries.groupBy("shingle").count().where("count > 1").select("shingle"), "lists")
     met = tables.stored(entries.join(lists, "shingle"), "met")
@@ -208,12 +211,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         return tables.stored(_linked(expand(near).unionByName(set_pairs), sets, docs, percent, width), "links")
 
     # First pass: every group against the hubs of its lists, every set against its group's head.
-    hubs = met.groupBy("shingle").agg(F.max(F.struct("behind", "size", "group")).alias("hub")).select(
-        "shingle", F.col("hub.group").alias("group_b"), F.col("hub.size").alias("size_b"), F.col("hub.behind").alias("behind_b")
+    behind = (F.col("rest") - F.ceil(percent * F.col("size") / 100 - 1e-9)).alias("behind")  # in its prefix
+    hubs = met.groupBy("shingle").agg(F.max(F.struct(behind, "size", "group", "rest")).alias("hub")).select(
+        "shingle", F.col("hub.group").alias("group_b"), F.col("hub.size").alias("size_b"), F.col("hub.rest").alias("rest_b")
     )
     one, two = (groups.toDF(f"group_{x}", x) for x in "ab")
     links = verified(
-        met.toDF("shingle", "group_a", "size_a", "behind_a").join(hubs, "shingle")
+        met.toDF("shingle", "group_a", "size_a", "rest_a").join(hubs, "shingle")
         .where("group_a <> group_b").where(_can_meet(percent)),
         sets.join(groups, "group").where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")),
         lambda near: near.join(one, "group_a").join(two, "group_b").select("a", "b"),
@@ -228,21 +232,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     labels = labelled.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     # A group whose sets are not all connected counts as a label of its own.
     known = labels.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("group")).alias("label"))
+    leads = F.col("rest") >= _overlap(percent, 2 * F.col("size"))
     open_lists = (
-        met.join(known, "group").groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("low <> high").select("shingle")
+        met.join(known, "group").groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(leads).alias("led"))
+        .where("low <> high and led").select("shingle")
+    )
+    unsettled = tables.stored(met.join(open_lists, "shingle").join(known, "group").withColumn("leads", leads), "unsettled")
+    smaller, larger = (
+        side.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "rest", "label")])
+        for x, side in (("a", unsettled.where("leads")), ("b", unsettled))
     )
-    rest = tables.stored(met.join(open_lists, "shingle").join(known, "group"), "rest")
     # Labels meet before their groups do, so a family that is connected counts once.
-    sides = rest.groupBy("shingle", "label").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("behind").alias("behind")
+    some, others = (
+        side.groupBy("shingle", f"label_{x}").agg(
+            F.min(f"size_{x}").alias(f"least_{x}"), F.max(f"size_{x}").alias(f"most_{x}"), F.max(f"rest_{x}").alias(f"rest_{x}")
+        )
+        for x, side in (("a", smaller), ("b", larger))
     )
-    left, right = (sides.toDF("shingle", f"label_{x}", f"least_{x}", f"most_{x}", f"behind_{x}") for x in "ab")
-    meeting = left.join(right, "shingle").where("label_a < label_b").where(
+    meeting = some.join(others, "shingle").where("label_a <> label_b and least_a <= most_b").where(
         _can_meet(percent, "least", "most")
     ).select("shingle", "label_a", "label_b")
-    one, two = (rest.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "behind", "label")]) for x in "ab")
-    across = meeting.join(one, ["shingle", "label_a"]).join(two, ["shingle", "label_b"]).where(_can_meet(percent))
+    across = (
+        meeting.join(smaller, ["shingle", "label_a"]).join(larger, ["shingle", "label_b"])
+        .where("size_a < size_b or size_a = size_b and group_a < group_b").where(_can_meet(percent))
+    )
     mixed = labels.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
     a, b = (labelled.select(F.col("group").alias(f"group_{x}"), F.col("key").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
 
@@ -280,29 +293,28 @@ def _named(column: str | Column) -> Column:
     return F.when(column != NO_ID, column)
 
 
-def _needed(percent: int, least: str = "size", most: str = "size") -> Column:
-    """Shingles that the prefixes of two sets must share for the sets to link.
-
-    Behind its prefix, a set has one shingle less than the least overlap it
-    needs. With ranges of sizes, this is a lower bound over all sizes in them.
-    """
-    both = F.col(f"{least}_a") + F.col(f"{least}_b")
-    largest = F.greatest(f"{most}_a", f"{most}_b")
-    return F.ceil(percent * both / (100 + percent) - 1e-9) - F.ceil(percent * largest / 100 - 1e-9) + 1
+def _overlap(percent: int, sizes: Column) -> Column:
+    """Shingles that two sets must share to link, from the sum of their sizes."""
+    return F.ceil(percent * sizes / (100 + percent) - 1e-9)
 
 
 def _can_meet(percent: int, least: str = "size", most: str = "size") -> Column:
     """Whether a shingle can be the first that two linked sets share.
 
-    The others that they must share come behind it in both prefixes.
+    All that they share then comes from there on in both. With ranges of sizes,
+    this tells whether any two sets in them can.
     """
     sizes = (100 * F.col(f"{most}_a") >= percent * F.col(f"{least}_b")) & (100 * F.col(f"{most}_b") >= percent * F.col(f"{least}_a"))
-    return sizes & (F.least("behind_a", "behind_b") + 1 >= _needed(percent, least, most))
+    return sizes & (F.least("rest_a", "rest_b") >= _overlap(percent, F.col(f"{least}_a") + F.col(f"{least}_b")))
 
 
 def _can_overlap(shared: Column, percent: int) -> Column:
-    """Whether two sets whose prefixes share so many shingles can link."""
-    return shared >= _needed(percent)
+    """Whether two sets whose prefixes share so many shingles can link.
+
+    Behind its prefix, a set has one shingle less than the least overlap it needs.
+    """
+    behind = F.ceil(percent * F.greatest("size_a", "size_b") / 100 - 1e-9) - 1
+    return shared >= _overlap(percent, F.col("size_a") + F.col("size_b")) - behind
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,10 +65,18 @@ def smallest_ids(ids, linked):
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, docs, empty):
     family = [(100 + i, " ".join(f"w{j}" if j % 40 or j // 40 >= i % 9 else f"edit{i}x{j}" for j in range(320)), "f") for i in range(30)]
-    table = docs.select("doc_id", "text", "source").union(spark.createDataFrame(family, "doc_id long, text string, source string"))
+    # Pages that share most of their text; some of them link.
+    rng = np.random.default_rng(5)
+    menu = [f"menu{i}" for i in range(200)]
+    pages = [
+        (200 + n, " ".join(menu[: 200 - int(rng.integers(0, 12))] + [f"own{n}x{i}" for i in range(int(rng.integers(8, 50)))]), "p")
+        for n in range(80)
+    ]
+    table = docs.select("doc_id", "text", "source").union(spark.createDataFrame(family + pages, "doc_id long, text string, source string"))
     rows = [(r.doc_id, shingles(r.text)) for r in table.collect()]
-    linked = lambda i, j: bool(rows[i][1]) and 100 * len(rows[i][1] & rows[j][1]) >= 80 * len(rows[i][1] | rows[j][1])
-    roots = smallest_ids([i for i, _ in rows], linked)
+    near = [[bool(x) and 100 * len(x & y) >= 80 * len(x | y) for _, y in rows] for _, x in rows]
+    roots = smallest_ids([i for i, _ in rows], lambda i, j: near[i][j])
+    assert 5 < len({root for root in roots if root and root >= 200}) < 75
     expected = Counter((i, len(s), root) for (i, s), root in zip(rows, roots))
     got = near_duplicates.near_duplicates(table).select("doc_id", "n_shingles", "component_id").collect()
     assert Counter(map(tuple, got)) == expected
