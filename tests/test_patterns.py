@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -118,3 +119,10 @@ def test_venues_equal_a_search_for_the_latest_price(spark):
         most = min(((-abs(d), t) for d, t in found), default=None)
         expected.append((venue, symbol, len(own), len(found), statistics.median(d for d, _ in found) if found else None, -most[0] if most else None, most and most[1]))
     assert_same_rows(venues.venue_price_deviation(spark.createDataFrame(bars, SCHEMA)).collect(), expected)
+
+
+def test_a_bar_does_not_carry_the_offers_of_all_venues(spark):
+    bars = spark.createDataFrame([(v, "S", START, 1.0) for v in "abc"], "venue string, symbol string, ts timestamp, price double")
+    plan = venues.venue_price_deviation(bars)._jdf.queryExecution().optimizedPlan().toString()
+    carried = re.findall(r"Generate \w*explode\(offers#\d+\), (.*)", plan)
+    assert carried and not any("offers#" in columns for columns in carried), plan
