@@ -78,3 +78,9 @@ def test_bars_are_read_once(spark, job):
     found.collect()
     plan = _plan(found).split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1, plan
+
+
+def test_changes_do_not_shuffle_a_row_for_each_measure(spark):
+    plan = _plan(analytics.change_alerts(spark, data_dir("sf0.01")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("measure" in line for line in shuffles), plan
