@@ -107,6 +107,14 @@ def test_repeated_matches(spark):
     assert _spans(alerts.repeated_matches(b, n=6, max_len=7).collect()) == [(0, 6, 6), (0, 8, 7), (1, 8, 6)]
 
 
+def test_matches_across_blocks_of_numbers(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "BLOCK", 4)
+    b = priced(spark, [2100] * 12)
+    pairs = lambda *gaps: sorted((i, i + gap, gap + 1) for gap in gaps for i in range(12 - gap))
+    assert _spans(alerts.repeated_matches(b, n=4).collect()) == pairs(3)
+    assert _spans(alerts.repeated_matches(b, n=4, max_len=11).collect()) == pairs(*range(3, 11))
+
+
 def test_followed_by_matches(spark):
     b = priced(spark, [2100] * 12)
     assert _spans(alerts.followed_by_matches(b, n=10).collect()) == [(0, 10, 11), (1, 11, 11)]

@@ -84,3 +84,8 @@ def test_changes_do_not_shuffle_a_row_for_each_measure(spark):
     plan = _plan(analytics.change_alerts(spark, data_dir("sf0.01")))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("measure" in line for line in shuffles), plan
+
+
+def test_matches_number_the_bars_once(spark):
+    plan = _plan(analytics.high_price_repeat_matches(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan") == 2, plan  # the bars and their daily counts, which share one scan
