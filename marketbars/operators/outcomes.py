@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import exact_mean
+from marketbars.operators.bars import DAY
 from marketbars.operators.ranks import medians
 from marketbars.schema import SERIES
 
@@ -53,15 +54,25 @@ def hour_timing_backtest(bars: DataFrame, profile: DataFrame, keys: Sequence[str
 def following_prices(bars: DataFrame, minutes: int = 10, keys: Sequence[str] = SERIES) -> DataFrame:
     """Bars with ``later``: the price of the latest bar at most ``minutes`` after them, or null.
 
-    Bars are windowed by day. The first minutes of a day also serve the day before.
+    Bars are windowed by day. The few in a day's first minutes are also joined to the day before.
     """
-    own_day = F.date_trunc("day", "ts")
-    served = F.date_trunc("day", F.col("ts") - F.expr(f"interval {int(minutes)} minutes"))
-    ahead = Window.partitionBy(*keys, "_day").orderBy(F.unix_micros("ts")).rangeBetween(1, minutes * 60_000_000)
+    reach = F.make_dt_interval(mins=F.lit(int(minutes)))
+    day = F.col(DAY) if DAY in bars.columns else F.date_trunc("day", "ts")
+    rows = bars.select(*keys, "ts", "price", day.alias(DAY))
+    served = F.date_trunc("day", F.col("ts") - reach)
+    bar = F.struct("ts", "price")
+    # Both are aggregates, as conditions on plain columns would move down to the scan: it could not be shared then.
+    early = (
+        rows.groupBy(*keys, DAY, served)
+        .agg(F.max(served).alias("_served"), F.collect_list(F.when(served < F.col(DAY), bar)).alias("_early"))
+        .where(F.size("_early") > 0).select(*keys, F.col("_served").alias(DAY), "_early")
+    )
+    ahead = Window.partitionBy(*keys, DAY).orderBy(F.unix_micros("ts")).rangeBetween(1, minutes * 60_000_000)
+    next_day = F.array_max(F.filter("_early", lambda b: b["ts"] <= F.col("ts") + reach))
     return (
-        bars.select(*keys, "ts", "price", F.explode(F.array_distinct(F.array(own_day, served))).alias("_day"))
-        .withColumn("later", F.last("price").over(ahead))
-        .where(own_day == F.col("_day")).drop("_day")
+        rows.join(early, [*keys, DAY], "left")
+        .withColumn("later", F.coalesce(next_day, F.last(bar).over(ahead))["price"])
+        .select(*keys, "ts", "price", "later")
     )
 
 
@@ -75,21 +86,20 @@ def trend_alert_outcomes(
     latest such bar decides. A warning is judged by the bar at its ``last_ts``.
     """
     keys = list(keys)
-    judged = following_prices(bars, minutes, keys).where("price > 0 and later is not null").select(
-        *keys, "ts", (F.col("later") / F.col("price")).alias("ratio"),
-        (F.col("later") > F.col("price")).alias("rise"), (F.col("later") < F.col("price")).alias("fall"),
-    )
+    judged = following_prices(bars, minutes, keys).where("price > 0 and later is not null")
+    ratio, rise, fall = F.col("later") / F.col("price"), F.col("later") > F.col("price"), F.col("later") < F.col("price")
     warnings = rises.withColumn("direction", F.lit("rise")).unionByName(falls.withColumn("direction", F.lit("fall")))
     warned = [*keys, "direction"]
-    alerts = warnings.groupBy(*warned).agg(F.count(F.lit(1)).alias("alerts"))
+    # What is counted and what is ranked needs the same columns of both tables, so each is shuffled once.
+    alerts = warnings.groupBy(*warned).agg(F.count("last_ts").alias("alerts"))
     followed = warnings.select(*warned, F.col("last_ts").alias("ts")).join(judged, [*keys, "ts"])
-    continued = F.count_if(F.when(F.col("direction") == "rise", F.col("rise")).otherwise(F.col("fall")))
-    base = judged.groupBy(*keys).agg(F.count_if("rise").alias("_rises"), F.count_if("fall").alias("_falls"))
+    continued = F.count_if(F.when(F.col("direction") == "rise", rise).otherwise(fall))
+    base = judged.groupBy(*keys).agg(F.count_if(rise).alias("_rises"), F.count_if(fall).alias("_falls"))
     return (
         alerts.join(followed.groupBy(*warned).agg(continued.alias("continued")), warned, "left")
-        .join(medians(followed, warned, "ratio").toDF(*warned, "judged", "median_ratio"), warned, "left")
+        .join(medians(followed.withColumn("ratio", ratio), warned, "ratio").toDF(*warned, "judged", "median_ratio"), warned, "left")
         .join(base, keys, "left")
-        .join(medians(judged, keys, "ratio").toDF(*keys, "base_judged", "base_median_ratio"), keys, "left")
+        .join(medians(judged.withColumn("ratio", ratio), keys, "ratio").toDF(*keys, "base_judged", "base_median_ratio"), keys, "left")
         .select(
             *warned, "alerts", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("judged", "continued")], "median_ratio",
             F.coalesce("base_judged", F.lit(0)).alias("base_judged"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import alerts, insights, outcomes, patterns, profiles, quality, rollups, trends, venues
-from marketbars.operators.bars import PRICE, PRICE_VOLUME, TRADE, current_bars
+from marketbars.operators.bars import PRICE, PRICE_VOLUME, TRADE, current_bars, laid_out_by_day
 from marketbars.plans.common import bars_of, output_dir, prepare
 from marketbars.sinks.files import write_parquet
 from marketbars.sources.tables import read_table
@@ -198,7 +198,7 @@ def hour_timing_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_alert_outcomes(spark: SparkSession, tables_dir: str, minutes: int = 10) -> DataFrame:
     """Whether prices keep moving after sustained-trend warnings, against ordinary bars."""
-    bars = bars_of(spark, tables_dir, PRICE)
+    bars = laid_out_by_day(bars_of(spark, tables_dir, PRICE))
     rises, falls = (trends.sustained_trend_alerts(bars, way, minutes) for way in ("up", "down"))
     return outcomes.trend_alert_outcomes(bars, rises, falls, minutes)
 
